@@ -10,7 +10,7 @@ leading zeros.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -57,6 +57,23 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def with_arrival(df: DataFrame) -> DataFrame:
+    """Add ``__arrival``: the row's position in arrival order (files by name, rows in file order).
+
+    Per-file row counts (one small row per file) give each file's offset, so the
+    numbering is computed in parallel without a global sort.
+    """
+    d = df.select("*", F.col("_metadata.file_path").alias("__file"), F.col("_metadata.row_index").alias("__row"))
+    counts = d.groupBy("__file").agg(F.count(F.lit(1)).alias("__n"))
+    w = Window.orderBy("__file").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.withColumn("__offset", F.coalesce(F.sum("__n").over(w), F.lit(0))).select("__file", "__offset")
+    return (
+        d.join(F.broadcast(offsets), "__file")
+        .withColumn("__arrival", F.col("__offset") + F.col("__row"))
+        .drop("__file", "__row", "__offset")
+    )
+
+
 class Landing:
     """A raw landing location: ``<base>/<table>.<fmt>`` per table."""
 
@@ -82,6 +99,41 @@ class Landing:
                 raise MissingInput(f"raw table {table!r} not found at {self.path(table)}") from exc
             raise
 
+    def read_with_arrival(self, table: str) -> DataFrame:
+        """Like ``read``, plus ``__arrival``: each row's position in arrival (file, then row) order."""
+        if self.fmt != "parquet":
+            raise ValueError("arrival order is read from Parquet row positions")
+        return bind_by_name(with_arrival(read_parquet(self.spark, self.path(table))), LANDING_SCHEMAS.get(table))
+
+    def stream(self, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
+        """Read a raw table as a stream of arriving files, in arrival order, under its landing schema.
+
+        A table landed as a directory streams that directory's files; a table
+        landed as one file streams its folder filtered to that file name.
+        """
+        reader = self.spark.readStream.format(self.fmt).schema(self._file_schema(table))
+        if self.fmt == "csv":
+            reader = reader.option("header", True)
+        if max_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+        path = self.path(table)
+        if not self._is_dir(path):
+            reader = reader.option("pathGlobFilter", path.rsplit("/", 1)[-1])
+            path = self.base
+        return bind_by_name(reader.load(path), LANDING_SCHEMAS.get(table))
+
+    def _file_schema(self, table: str) -> T.StructType:
+        if self.fmt == "csv":
+            return T.StructType([T.StructField(f.name, T.StringType(), True) for f in LANDING_SCHEMAS[table].fields])
+        return read_parquet(self.spark, self.path(table)).schema
+
+    def _is_dir(self, path: str) -> bool:
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        fs = p.getFileSystem(conf)
+        return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
     def exists(self) -> bool:
         """True when the location itself exists (resolved by Spark's file system, not os.path)."""
         jvm = self.spark.sparkContext._jvm
