@@ -118,29 +118,36 @@ def conformance_findings(delivered: dict[str, list[tuple[str, str]]]) -> list[tu
 
 
 def profile(table_name: str, df: DataFrame, rsd: float = PROFILE_RSD) -> DataFrame:
-    """Per column of one table: rows, nulls (empty text is not null) and approximate distinct values."""
-    cols = df.columns
-    aggs = [F.count(F.lit(1)).alias("__rows")]
-    for i, c in enumerate(cols):
-        aggs.append(F.count(F.col(f"`{c}`")).alias(f"__n{i}"))
-        aggs.append(F.approx_count_distinct(F.col(f"`{c}`"), rsd).alias(f"__d{i}"))
-    one = df.agg(*aggs)
-    rows = F.explode(
+    """Per column of one table: rows, nulls (empty text is not null) and approximate distinct values.
+
+    Each row is unpivoted into (column, is-null, 64-bit hash of the value) and
+    aggregated by column: a narrow, code-generated aggregate whose map-side
+    partial results are one small sketch per column and task, whatever the
+    table's width or size. Distinct values are estimated with HyperLogLog++ over
+    the value hashes (exact text for strings; collisions are negligible at 64 bits).
+    """
+    cells = F.explode(
         F.array(
             *[
                 F.struct(
                     F.lit(c).alias("column_name"),
-                    (F.col("__rows") - F.col(f"__n{i}")).alias("null_count"),
-                    F.col(f"__d{i}").alias("approx_distinct"),
+                    F.col(f"`{c}`").isNull().alias("is_null"),
+                    F.when(F.col(f"`{c}`").isNotNull(), F.xxhash64(F.col(f"`{c}`"))).alias("h"),
                 )
-                for i, c in enumerate(cols)
+                for c in df.columns
             ]
         )
     )
-    return one.select(F.lit(table_name).alias("table_name"), F.col("__rows").alias("row_count"), rows.alias("__p")).select(
-        "table_name", F.col("__p.column_name").alias("column_name"), "row_count",
-        F.col("__p.null_count").cast("bigint").alias("null_count"),
-        F.col("__p.approx_distinct").cast("bigint").alias("approx_distinct"),
+    return (
+        df.select(cells.alias("__c"))
+        .select("__c.*")
+        .groupBy("column_name")
+        .agg(
+            F.count(F.lit(1)).alias("row_count"),
+            F.count_if("is_null").alias("null_count"),
+            F.approx_count_distinct("h", rsd).alias("approx_distinct"),
+        )
+        .select(F.lit(table_name).alias("table_name"), "column_name", "row_count", "null_count", "approx_distinct")
     )
 
 
