@@ -3,7 +3,7 @@
 Arriving quotes are cut, in arrival order, into consecutive batches. Each batch
 is written once as a change set (``changes/batch=N``) and then recorded in a
 commit log (``commits/batch=N``). The keyed target is the latest delivery per
-transaction over all committed change sets, compacted into ``current``.
+transaction over all committed change sets, compacted into a snapshot named by the batches it covers.
 
 * Replaying a batch rewrites the same change set with the same rows, so it
   changes nothing.
@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from rxcost.functions import parse_iso_utc
 from rxcost.plans.common import landing, store_for
+from rxcost.plans.silver import ISO_UTC_PARSE_SQL, QUOTE_DEDUP_SQL
 from rxcost.schemas import QUOTE_RAW_COLUMNS
 
 DEFAULT_BATCH_ROWS = 50_000
@@ -64,9 +65,9 @@ class QuoteUpserter:
     def commits(self) -> str:
         return f"{self.base}/commits"
 
-    @property
-    def current(self) -> str:
-        return f"{self.base}/current"
+    def snapshot(self, done: list[int]) -> str:
+        """Folder of the compacted target for a set of committed batches."""
+        return f"{self.base}/snapshots/upto={max(done)}_batches={len(done)}"
 
     def committed(self) -> set[int]:
         try:
@@ -84,13 +85,23 @@ class QuoteUpserter:
         )
 
     def compact(self) -> DataFrame:
-        """Rewrite ``current`` as the latest delivery per key over all committed change sets."""
+        """The latest delivery per key over all committed change sets, as a snapshot folder.
+
+        Snapshots are named by the committed batches they cover, so an existing
+        snapshot is reused (a replay or rerun rewrites nothing readers depend on)
+        and a new commit produces a new folder.
+        """
         done = sorted(self.committed())
         if not done:
             return self.spark.createDataFrame([], TARGET_SCHEMA)
+        target = self.snapshot(done)
+        try:
+            return self.spark.read.parquet(target)
+        except AnalysisException:
+            pass
         changes = self.spark.read.parquet(self.changes).where(F.col("batch").isin(done))
-        latest_per_key(changes).select(*QUOTE_RAW_COLUMNS).write.mode("overwrite").parquet(self.current)
-        return self.spark.read.parquet(self.current)
+        latest_per_key(changes).select(*QUOTE_RAW_COLUMNS).write.mode("overwrite").parquet(target)
+        return self.spark.read.parquet(target)
 
 
 TARGET_SCHEMA = (
@@ -140,3 +151,11 @@ def quote_incremental_upsert(spark: SparkSession, raw_dir: str, batch_rows: int
     raw = landing(spark, raw_dir)
     base = store_for(spark, raw_dir).location("silver", "quote_upsert")
     return upsert_quotes(spark, raw.read_with_arrival("fact_price_quote"), base, batch_rows)
+
+
+# --- reference SQL (DuckDB) -------------------------------------------------------------------
+
+UPSERT_TARGET_SQL = f"""
+SELECT * REPLACE ({ISO_UTC_PARSE_SQL.format(c='response_timestamp_utc')} AS response_timestamp_utc)
+FROM ({QUOTE_DEDUP_SQL})
+"""

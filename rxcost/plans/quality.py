@@ -49,7 +49,8 @@ DIMENSION_KEYS = (
     ("dim_prescriber", "prescriber_id"),
 )
 
-PROFILE_RSD = 0.01
+# Relative standard error of the distinct-value sketches (about 1.2%): 5% is more than four deviations.
+PROFILE_RSD = 0.015
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -57,15 +58,25 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 
 
 def orphan_check(child: DataFrame, child_col: str, parent: DataFrame, parent_col: str, label: tuple[str, str]):
-    """Rows and distinct keys of ``child`` whose non-null key matches no ``parent`` row."""
+    """Rows and distinct keys of ``child`` whose non-null key matches no ``parent`` row.
+
+    Child rows are first counted per key (partial aggregation before the
+    shuffle), so the join and the final counts see one row per distinct key and
+    no distinct-count expansion is needed.
+    """
     keys = parent.select(F.col(parent_col).alias("__parent")).where(F.col("__parent").isNotNull()).distinct()
-    c = child.select(F.col(child_col).alias("__key")).where(F.col("__key").isNotNull())
-    j = c.join(keys, c["__key"] == keys["__parent"], "left")
+    per_key = (
+        child.select(F.col(child_col).alias("__key"))
+        .where(F.col("__key").isNotNull())
+        .groupBy("__key")
+        .agg(F.count(F.lit(1)).alias("__rows"))
+    )
+    j = per_key.join(keys, per_key["__key"] == keys["__parent"], "left")
     orphan = F.col("__parent").isNull()
     return j.agg(
-        F.count(F.lit(1)).alias("rows_checked"),
-        F.count_if(orphan).alias("orphan_rows"),
-        F.count_distinct(F.when(orphan, F.col("__key").cast("string"))).alias("orphan_keys"),
+        F.coalesce(F.sum("__rows"), F.lit(0)).alias("rows_checked"),
+        F.coalesce(F.sum(F.when(orphan, F.col("__rows"))), F.lit(0)).alias("orphan_rows"),
+        F.count_if(orphan).alias("orphan_keys"),
     ).select(F.lit(label[0]).alias("child"), F.lit(label[1]).alias("parent"), "*")
 
 

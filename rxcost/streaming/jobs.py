@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from rxcost.functions import high_cost_flag, mean_double, parse_iso_utc
 from rxcost.plans.common import landing, store_for
-from rxcost.plans.silver import price_quote_silver
+from rxcost.plans.silver import ISO_UTC_PARSE_SQL, PRICE_QUOTE_SILVER_SQL, QUOTE_DEDUP_SQL, price_quote_silver
 from rxcost.schemas import AUDIT_RAW_COLUMNS
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -194,3 +194,17 @@ w AS (
 )
 SELECT window_start, source_system, events, errors, errors::DOUBLE / events AS error_rate FROM w
 """
+
+QUOTE_STREAM_SILVER_SQL = PRICE_QUOTE_SILVER_SQL.replace(
+    "FROM fact_price_quote q", f"FROM ({QUOTE_DEDUP_SQL}) q"
+)
+
+HOURLY_QUOTE_KPIS_SQL = f"""
+WITH q AS (
+  SELECT *, {ISO_UTC_PARSE_SQL.format(c='response_timestamp_utc')} AS ts FROM ({QUOTE_DEDUP_SQL})
+)
+SELECT date_trunc('hour', ts) AS window_start, date_trunc('hour', ts) + INTERVAL 1 HOUR AS window_end,
+  patient_plan_type, count(*) AS quotes, sum(price_quote)::DOUBLE / count(price_quote) AS avg_price_quote,
+  count(*) FILTER (WHERE price_quote >= 100) AS high_cost_quotes
+FROM q WHERE ts IS NOT NULL GROUP BY 1, 2, 3
+"""
