@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import tempfile
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -32,17 +33,19 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and intermediate tables.
 
     Read from ``spark.checkpoint.dir`` (or the SparkContext's checkpoint folder).
-    There is deliberately no machine-local fallback: on a cluster a local folder
-    is lost with its executor.
+    A session running in local mode without one gets a fresh temporary folder
+    (everything runs on this machine there); on a cluster the setting is
+    required, because a machine-local folder would be lost with its executor.
     """
     value = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
     if not value:
-        try:
-            value = spark.sparkContext.getCheckpointDir()
-        except Exception:
-            value = None
+        value = sc.getCheckpointDir()
     if not value:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="rxcost-", dir=tempfile.gettempdir()))
+        value = sc.getCheckpointDir()
     return value.rstrip("/")
 
 
