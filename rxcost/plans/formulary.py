@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rxcost.functions import parse_iso_utc, rate
@@ -74,6 +74,36 @@ def flag_consistency(quotes_dedup: DataFrame, rules: DataFrame) -> DataFrame:
     return agg.withColumn("agreement_rate", rate(agreed, "quotes"))
 
 
+def version_overlaps(rules: DataFrame) -> DataFrame:
+    """Rule versions whose effective range starts on or before the end of the previous version.
+
+    Versions of one (plan_id, ndc, rule_type) are ordered by start date (then
+    rule_id); each is compared with its predecessor only, so the work is linear
+    in the number of versions. Overlapping versions make a quote match two rules.
+    """
+    w = Window.partitionBy("plan_id", "ndc", "rule_type").orderBy("effective_start_date", "rule_id")
+    prev = rules.select(
+        "plan_id",
+        "ndc",
+        "rule_type",
+        "rule_id",
+        "effective_start_date",
+        "effective_end_date",
+        F.lag("rule_id").over(w).alias("previous_rule_id"),
+        F.lag("effective_end_date").over(w).alias("previous_end_date"),
+    )
+    return prev.where(F.col("effective_start_date") <= F.col("previous_end_date")).select(
+        "plan_id",
+        "ndc",
+        "rule_type",
+        "rule_id",
+        "previous_rule_id",
+        "effective_start_date",
+        "previous_end_date",
+        (F.datediff("previous_end_date", "effective_start_date") + 1).alias("overlap_days"),
+    )
+
+
 # --- jobs over a raw landing ------------------------------------------------------------------
 
 
@@ -95,6 +125,11 @@ def formulary_flag_consistency(spark: SparkSession, raw_dir: str) -> DataFrame:
     return flag_consistency(dedup_quotes(raw.read("fact_price_quote")), raw.read("formulary_rule"))
 
 
+def formulary_version_overlaps(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Formulary rule versions that overlap their predecessor, with the overlap in days."""
+    return version_overlaps(landing(spark, raw_dir).read("formulary_rule"))
+
+
 # --- reference SQL (DuckDB) -------------------------------------------------------------------
 
 _DATED_DEDUP = f"""WITH qd AS ({QUOTE_DEDUP_SQL}),
@@ -133,3 +168,15 @@ SELECT plan_id, count(*) AS quotes, count(*) FILTER (WHERE flag) AS flagged_quot
     / count(*) AS agreement_rate
 FROM f GROUP BY plan_id
 """
+
+VERSION_OVERLAPS_SQL = """
+WITH v AS (
+  SELECT plan_id, ndc, rule_type, rule_id, effective_start_date, effective_end_date,
+    lag(rule_id) OVER w AS previous_rule_id, lag(effective_end_date) OVER w AS previous_end_date
+  FROM formulary_rule
+  WINDOW w AS (PARTITION BY plan_id, ndc, rule_type ORDER BY effective_start_date, rule_id)
+)
+SELECT plan_id, ndc, rule_type, rule_id, previous_rule_id, effective_start_date, previous_end_date,
+  (previous_end_date - effective_start_date + 1)::INTEGER AS overlap_days
+FROM v WHERE effective_start_date <= previous_end_date
+"""

@@ -68,6 +68,31 @@ def outcomes_by_drug_class(cases: DataFrame, drugs: DataFrame) -> DataFrame:
     )
 
 
+DECISION_PERCENTILE_ACCURACY = 10000
+
+
+def decision_time_percentiles(cases: DataFrame) -> DataFrame:
+    """Per (plan_sk, request_channel): decided cases with both times, approximate p50/p90 and max hours."""
+    hours = (F.unix_seconds("decision_timestamp_utc") - F.unix_seconds("request_timestamp_utc")) / F.lit(3600.0)
+    timed = cases.where(
+        F.col("request_timestamp_utc").isNotNull() & F.col("decision_timestamp_utc").isNotNull()
+    ).withColumn("__h", hours)
+    agg = timed.groupBy("plan_sk", "request_channel").agg(
+        F.count(F.lit(1)).alias("cases"),
+        F.percentile_approx("__h", [0.5, 0.9], DECISION_PERCENTILE_ACCURACY).alias("__p"),
+        F.max("__h").alias("max_hours"),
+    )
+    return agg.select(
+        "plan_sk", "request_channel", "cases",
+        F.col("__p")[0].alias("p50_hours"), F.col("__p")[1].alias("p90_hours"), "max_hours",
+    )
+
+
+def pa_decision_time_percentiles(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Approximate median and 90th-percentile hours from PA request to decision per plan and channel."""
+    return decision_time_percentiles(landing(spark, raw_dir).read("pa_request"))
+
+
 def pa_turnaround_by_plan(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Prior-authorization volume, outcomes, approval rate and turnaround per plan."""
     raw = landing(spark, raw_dir)

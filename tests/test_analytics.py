@@ -34,3 +34,7 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_job_matches_reference_sql(spark, sf_dir, duck, job, sql):
     assert_same(job(spark, sf_dir), duck, sql)
+
+
+def test_added_formulary_version_overlaps(spark, sf_dir, duck):
+    assert_same(formulary.formulary_version_overlaps(spark, sf_dir), duck, formulary.VERSION_OVERLAPS_SQL)
