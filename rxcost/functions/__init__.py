@@ -6,7 +6,9 @@ whole-stage code generation; nothing is evaluated in Python per row.
 
 from rxcost.functions.columns import (
     ISO_UTC_PATTERN,
+    MissingColumnsError,
     cheaper_generic,
+    conform,
     drop_phi_columns,
     high_cost_flag,
     is_generic_type,
@@ -15,12 +17,19 @@ from rxcost.functions.columns import (
     phi_columns,
     plan_type_flag,
     rate,
+    with_generic_flag,
+    with_high_cost_flag,
+    with_plan_flags,
+    with_savings,
+    with_switch_flag,
     yn_flag,
 )
 
 __all__ = [
     "ISO_UTC_PATTERN",
+    "MissingColumnsError",
     "cheaper_generic",
+    "conform",
     "drop_phi_columns",
     "high_cost_flag",
     "is_generic_type",
@@ -29,5 +38,10 @@ __all__ = [
     "phi_columns",
     "plan_type_flag",
     "rate",
+    "with_generic_flag",
+    "with_high_cost_flag",
+    "with_plan_flags",
+    "with_savings",
+    "with_switch_flag",
     "yn_flag",
 ]

@@ -84,3 +84,55 @@ def drop_phi_columns(df: DataFrame, extra: Iterable[str] = ()) -> DataFrame:
     """
     drop = phi_columns(df.columns, extra)
     return df.drop(*drop) if drop else df
+
+
+# --- DataFrame-level helpers built on the rules above -----------------------------------------
+
+
+class MissingColumnsError(Exception):
+    """A table lacks columns that a fixed column list requires."""
+
+
+def conform(df: DataFrame, columns: Iterable[str], renames: dict[str, str] | None = None) -> DataFrame:
+    """Select ``columns`` in order, renaming per ``renames`` (source -> output); a missing column is an error."""
+    renames = renames or {}
+    cols = list(columns)
+    missing = [c for c in cols if c not in df.columns]
+    if missing:
+        raise MissingColumnsError(f"missing columns {missing}; table has {df.columns}")
+    return df.select(*[F.col(c).alias(renames.get(c, c)) for c in cols])
+
+
+def with_plan_flags(quotes: DataFrame) -> DataFrame:
+    """Add is_commercial / is_dod: 'Y' when patient_plan_type is exactly 'Commercial' / 'DoD'."""
+    return quotes.withColumns(
+        {
+            "is_commercial": plan_type_flag("patient_plan_type", "Commercial"),
+            "is_dod": plan_type_flag("patient_plan_type", "DoD"),
+        }
+    )
+
+
+def with_high_cost_flag(quotes: DataFrame, threshold: int = HIGH_COST_THRESHOLD) -> DataFrame:
+    """Add high_cost_flag: 'Y' when price_quote is at least ``threshold``."""
+    return quotes.withColumn("high_cost_flag", high_cost_flag("price_quote", threshold))
+
+
+def with_savings(pairs: DataFrame) -> DataFrame:
+    """Add potential_savings = requested_price - alt_price_quote (negative or null allowed)."""
+    return pairs.withColumn("potential_savings", F.col("requested_price") - F.col("alt_price_quote"))
+
+
+def with_generic_flag(pairs: DataFrame) -> DataFrame:
+    """Add is_generic_alt; false where alt_drug_type is null or the column is absent."""
+    flag = is_generic_type("alt_drug_type") if "alt_drug_type" in pairs.columns else F.lit(False)
+    return pairs.withColumn("is_generic_alt", flag)
+
+
+def with_switch_flag(pairs: DataFrame, price: str = "price_quote") -> DataFrame:
+    """Add is_cheaper_generic_switch: a generic priced strictly below a non-null quote; never null."""
+    generic = F.col("is_generic_alt") if "is_generic_alt" in pairs.columns else is_generic_type("alt_drug_type")
+    return pairs.withColumn(
+        "is_cheaper_generic_switch",
+        F.coalesce(generic & (F.col("alt_price_quote") < F.col(price)), F.lit(False)),
+    )

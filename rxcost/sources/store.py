@@ -127,3 +127,11 @@ class CatalogStore:
 
     def exists(self, layer: str, table: str) -> bool:
         return self.spark.catalog.tableExists(self.name(layer, table))
+
+
+def read_optional(store, layer: str, table: str, schema) -> DataFrame:
+    """A layer table, or an empty table of ``schema`` when it does not exist."""
+    try:
+        return store.read(layer, table)
+    except MissingInput:
+        return store.spark.createDataFrame([], schema)

@@ -189,3 +189,31 @@ def test_second_write_replaces_rows(spark):
     store.write(spark.range(5), "gold", "t")
     store.write(spark.range(2), "gold", "t")
     assert store.read("gold", "t").count() == 2
+
+
+def test_quotes_without_plan_columns(spark, dims):
+    s = silver(spark, dims, [q("a"), q("b", price_quote=d("1.00"))]).drop("plan_id", "patient_plan_type")
+    alts = table(spark, "fact_covered_alternative", [
+        dict(alt_row_id="1", transaction_id="a", alt_rank=1, alt_drug_ndc="n", alt_drug_type="generic", alt_price_quote=d("2.00"))
+    ])
+    from rxcost.plans.common import Skipped
+
+    with pytest.raises(Skipped):
+        gold.avg_oop_by_plan(s)
+    with pytest.raises(Skipped):
+        gold.dod_vs_commercial_oop(s)
+    r = gold.generic_switch_rate_by_plan(s, alts).collect()
+    assert [(x._all, x.total_txn, x.generic_switches) for x in r] == [("ALL", 2, 1)]
+
+
+def test_dataframe_flag_helpers(spark):
+    from rxcost.functions import conform, with_generic_flag, with_switch_flag, MissingColumnsError
+
+    pairs = spark.createDataFrame([(10.0, 5.0, "GENERIC"), (10.0, None, "generic"), (None, 1.0, "generic")],
+                                  "price_quote DOUBLE, alt_price_quote DOUBLE, alt_drug_type STRING")
+    out = with_switch_flag(with_generic_flag(pairs)).collect()
+    assert [(r.is_generic_alt, r.is_cheaper_generic_switch) for r in out] == [(True, True), (True, False), (True, False)]
+    assert with_generic_flag(pairs.drop("alt_drug_type")).first().is_generic_alt is False
+    assert conform(pairs, ["alt_drug_type", "price_quote"], {"price_quote": "p"}).columns == ["alt_drug_type", "p"]
+    with pytest.raises(MissingColumnsError):
+        conform(pairs, ["nope"])
