@@ -79,3 +79,21 @@ def test_connected_components_match_union_find(spark):
     e_df = spark.createDataFrame(edges, "src STRING, dst STRING")
     got = {r.id: r.label for r in connected_components(n_df, e_df).collect()}
     assert got == expect
+
+
+def test_band_semi_join_matches_brute_force(spark):
+    from rxcost.operators.ranges import band_semi_join
+
+    rng = random.Random(11)
+    t0 = dt.datetime(2025, 1, 1)
+    left = [(i, rng.randint(1, 3), t0 + dt.timedelta(hours=rng.randint(0, 24 * 200))) for i in range(150)]
+    right = [(rng.randint(1, 3), t0 + dt.timedelta(hours=rng.randint(0, 24 * 200))) for _ in range(60)]
+    right += [(1, left[0][2]), (left[1][1], left[1][2] + dt.timedelta(days=30))]
+    width = 30 * 86400
+    expect = {
+        i for i, k, t in left if any(rk == k and t <= rt <= t + dt.timedelta(seconds=width) for rk, rt in right)
+    }
+    l_df = spark.createDataFrame(left, "i INT, k INT, t TIMESTAMP")
+    r_df = spark.createDataFrame(right, "rk INT, rt TIMESTAMP")
+    got = band_semi_join(l_df, r_df, [("k", "rk")], "t", "rt", width).collect()
+    assert sorted(r.i for r in got) == sorted(expect)
