@@ -18,7 +18,6 @@ from rxcost.plans.common import landing, publish
 from rxcost.schemas import (
     ALTERNATIVE_SILVER_COLUMNS,
     PROVIDER_ID_COLUMN_NAMES,
-    QUOTE_SILVER_COLUMNS,
     REQUEST_SILVER_COLUMNS,
 )
 
