@@ -97,3 +97,20 @@ def test_band_semi_join_matches_brute_force(spark):
     r_df = spark.createDataFrame(right, "rk INT, rt TIMESTAMP")
     got = band_semi_join(l_df, r_df, [("k", "rk")], "t", "rt", width).collect()
     assert sorted(r.i for r in got) == sorted(expect)
+
+
+def test_running_total_equals_whole_key_window(spark):
+    from pyspark.sql import Window
+
+    from rxcost.operators.running import running_total
+
+    rng = random.Random(2)
+    t0 = dt.datetime(2025, 1, 1)
+    rows = [(rng.choice([1, 1, 1, 2]), t0 + dt.timedelta(hours=rng.randint(0, 24 * 360)), i, rng.randint(-5, 20))
+            for i in range(300)]
+    df = spark.createDataFrame(rows, "k INT, ts TIMESTAMP, id INT, v INT")
+    got = running_total(df, ["k"], F.month("ts"), [F.col("ts"), F.col("id")], "v", "r")
+    w = Window.partitionBy("k").orderBy("ts", "id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    expect = df.withColumn("r", F.sum("v").over(w))
+    assert got.exceptAll(expect.select(*got.columns)).count() == 0
+    assert got.count() == 300
