@@ -127,22 +127,21 @@ class Landing:
             return T.StructType([T.StructField(f.name, T.StringType(), True) for f in LANDING_SCHEMAS[table].fields])
         return read_parquet(self.spark, self.path(table)).schema
 
+    def _listing(self, path: str) -> DataFrame:
+        """File paths under ``path`` (the path itself for a single file), listed by Spark's file index."""
+        return self.spark.read.format("binaryFile").load(path).select("path")
+
     def _is_dir(self, path: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        fs = p.getFileSystem(conf)
-        return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+        name = path.rstrip("/").rsplit("/", 1)[-1]
+        first = self._listing(path).limit(1).collect()
+        return not (first and first[0].path.rstrip("/").endswith("/" + name))
 
     def exists(self) -> bool:
         """True when the location itself exists (resolved by Spark's file system, not os.path)."""
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(self.base)
-        return p.getFileSystem(conf).exists(p)
-
-    def has(self, table: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(self.path(table))
-        return p.getFileSystem(conf).exists(p)
+        try:
+            self.spark.read.format("binaryFile").option("pathGlobFilter", "*.absent-by-design").load(self.base)
+            return True
+        except AnalysisException as exc:
+            if is_path_not_found(exc):
+                return False
+            raise
