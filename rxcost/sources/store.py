@@ -22,6 +22,8 @@ DEFAULT_NAMESPACES = {"bronze": "rtpb_bronze", "silver": "rtpb_silver", "gold":
 
 # Session setting naming a shared folder for the layer store; defaults to spark.checkpoint.dir.
 STORE_DIR_CONF = "rxcost.store.dir"
+# Session setting for the bucket count of catalog tables bucketed on their join key.
+BUCKETS_CONF = "rxcost.buckets"
 
 
 def use_utc(spark: SparkSession) -> None:
@@ -76,7 +78,10 @@ class PathStore:
     def location(self, layer: str, table: str) -> str:
         return f"{self.base}/{layer}/{table}"
 
-    def write(self, df: DataFrame, layer: str, table: str, partition_by: tuple[str, ...] = ()) -> None:
+    def write(
+        self, df: DataFrame, layer: str, table: str, partition_by: tuple[str, ...] = (), bucket_by: str | None = None
+    ) -> None:
+        """Replace the table. ``bucket_by`` is accepted for symmetry and ignored: plain paths keep no bucketing."""
         w = df.write.mode("overwrite").format("parquet")
         if partition_by:
             w = w.partitionBy(*partition_by)
@@ -112,11 +117,22 @@ class CatalogStore:
     def ensure_namespace(self, layer: str) -> None:
         self.spark.sql("CREATE NAMESPACE IF NOT EXISTS IDENTIFIER(:ns)", args={"ns": self.namespaces[layer]})
 
-    def write(self, df: DataFrame, layer: str, table: str, partition_by: tuple[str, ...] = ()) -> None:
+    def write(
+        self, df: DataFrame, layer: str, table: str, partition_by: tuple[str, ...] = (), bucket_by: str | None = None
+    ) -> None:
+        """Replace the table; with ``bucket_by`` it is hash-bucketed and sorted on that column.
+
+        Tables bucketed on the same column with the same bucket count join
+        without shuffling either side. The bucket count is
+        ``spark.sql.shuffle.partitions`` unless ``rxcost.buckets`` is set.
+        """
         self.ensure_namespace(layer)
         w = df.write.mode("overwrite").format(self.fmt)
         if partition_by:
             w = w.partitionBy(*partition_by)
+        if bucket_by:
+            n = int(self.spark.conf.get(BUCKETS_CONF, None) or self.spark.conf.get("spark.sql.shuffle.partitions"))
+            w = w.bucketBy(n, bucket_by).sortBy(bucket_by)
         w.saveAsTable(self.name(layer, table))
 
     def read(self, layer: str, table: str) -> DataFrame:
