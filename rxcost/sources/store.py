@@ -133,8 +133,33 @@ class CatalogStore:
         if bucket_by:
             n = int(self.spark.conf.get(BUCKETS_CONF, None) or self.spark.conf.get("spark.sql.shuffle.partitions"))
             w = w.bucketBy(n, bucket_by).sortBy(bucket_by)
+        keep = self._location_to_keep(layer, table)
+        if keep:
+            w = w.option("path", keep)
         w.saveAsTable(self.name(layer, table))
 
+    def _location_to_keep(self, layer: str, table: str) -> str | None:
+        """A folder the table must keep using: its own if registered as external, or an orphaned default folder.
+
+        A catalog that does not persist between sessions forgets its tables while
+        their folders remain; such a table is registered again at that folder and
+        its contents replaced, instead of failing on the existing location.
+        """
+        if self.exists(layer, table):
+            rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name(layer, table)}").collect()
+            info = {str(r[0]).strip().lower(): r[1] for r in rows}
+            return info.get("location") if str(info.get("type", "")).upper() == "EXTERNAL" else None
+        info = self.spark.sql("DESCRIBE NAMESPACE IDENTIFIER(:ns)", args={"ns": self.namespaces[layer]}).collect()
+        base = next((r[1] for r in info if str(r[0]).strip().lower() == "location"), None)
+        if not base:
+            return None
+        location = f"{base.rstrip('/')}/{table}"
+        try:
+            listed = self.spark.read.format("binaryFile").load(location).limit(1).count()
+        except AnalysisException:
+            return None
+        return location if listed else None
+
     def read(self, layer: str, table: str) -> DataFrame:
         try:
             return self.spark.table(self.name(layer, table))
