@@ -26,7 +26,9 @@ from rxcost.plans.common import landing, store_for
 from rxcost.plans.silver import ISO_UTC_PARSE_SQL, QUOTE_DEDUP_SQL
 from rxcost.schemas import QUOTE_RAW_COLUMNS
 
-DEFAULT_BATCH_ROWS = 50_000
+DEFAULT_BATCH_ROWS = 1_000_000
+# Version of the change-set and commit-log layout; a new layout starts a fresh folder.
+LAYOUT_VERSION = 1
 
 
 def conform_quote_batch(batch: DataFrame) -> DataFrame:
@@ -149,7 +151,7 @@ def upsert_quotes(
 def quote_incremental_upsert(spark: SparkSession, raw_dir: str, batch_rows: int = DEFAULT_BATCH_ROWS) -> DataFrame:
     """Merge the raw quotes, batch by batch in arrival order, into the keyed silver ``quote_upsert`` table."""
     raw = landing(spark, raw_dir)
-    base = store_for(spark, raw_dir).location("silver", "quote_upsert")
+    base = f"{store_for(spark, raw_dir).location('silver', 'quote_upsert')}-v{LAYOUT_VERSION}"
     return upsert_quotes(spark, raw.read_with_arrival("fact_price_quote"), base, batch_rows)
 
 

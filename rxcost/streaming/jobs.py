@@ -29,6 +29,10 @@ from rxcost.schemas import AUDIT_RAW_COLUMNS
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 STATE_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
 
+# Version of the jobs' state layout: checkpoints and sinks live in folders named with it, so a job whose
+# state or output schema changes starts fresh instead of meeting incompatible state.
+STATE_VERSION = 1
+
 # Lateness the windowed KPIs accept, plus a day of margin for arrival jitter.
 QUOTE_LATENESS = "5 days"
 AUDIT_LATENESS = "4 days"
@@ -41,7 +45,11 @@ def _prefer_rocksdb(spark: SparkSession) -> None:
 
 
 def _checkpoint(spark: SparkSession, raw_dir: str, name: str) -> str:
-    return f"{store_for(spark, raw_dir).base}/_checkpoints/{name}"
+    return f"{store_for(spark, raw_dir).base}/_checkpoints/{name}-v{STATE_VERSION}"
+
+
+def _target(spark: SparkSession, raw_dir: str, layer: str, table: str) -> str:
+    return f"{store_for(spark, raw_dir).location(layer, table)}-v{STATE_VERSION}"
 
 
 def _run_file_sink(stream: DataFrame, target: str, checkpoint: str, name: str) -> None:
@@ -126,8 +134,7 @@ def quote_stream_to_silver(spark: SparkSession, raw_dir: str, max_files_per_trig
     stream = conform_quote_stream(
         raw.stream("fact_price_quote", max_files_per_trigger), raw.read("dim_plan"), raw.read("dim_drug")
     )
-    store = store_for(spark, raw_dir)
-    target = store.location("silver", "fact_price_quote_stream")
+    target = _target(spark, raw_dir, "silver", "fact_price_quote_stream")
     _run_file_sink(stream, target, _checkpoint(spark, raw_dir, "quote_stream_to_silver"), "quote_stream_to_silver")
     return spark.read.parquet(target)
 
@@ -137,7 +144,7 @@ def quote_stream_kpis(spark: SparkSession, raw_dir: str, max_files_per_trigger:
     _prefer_rocksdb(spark)
     raw = landing(spark, raw_dir)
     agg = hourly_quote_kpis(raw.stream("fact_price_quote", max_files_per_trigger))
-    target = store_for(spark, raw_dir).location("gold", "hourly_quote_kpis")
+    target = _target(spark, raw_dir, "gold", "hourly_quote_kpis")
     _run_complete_to_table(agg, target, _checkpoint(spark, raw_dir, "quote_stream_kpis"), "quote_stream_kpis")
     return spark.read.parquet(target).select(
         F.col("w.start").alias("window_start"),
@@ -154,7 +161,7 @@ def audit_stream_ingest(spark: SparkSession, raw_dir: str, max_files_per_trigger
     _prefer_rocksdb(spark)
     raw = landing(spark, raw_dir)
     stream = first_audit_events(raw.stream("audit_event", max_files_per_trigger))
-    target = store_for(spark, raw_dir).location("silver", "audit_event_silver")
+    target = _target(spark, raw_dir, "silver", "audit_event_silver")
     _run_file_sink(stream, target, _checkpoint(spark, raw_dir, "audit_stream_ingest"), "audit_stream_ingest")
     return spark.read.parquet(target)
 
@@ -166,7 +173,7 @@ def audit_error_rate_windows(
     _prefer_rocksdb(spark)
     raw = landing(spark, raw_dir)
     agg = error_rate_windows(raw.stream("audit_event", max_files_per_trigger))
-    target = store_for(spark, raw_dir).location("gold", "audit_error_rates")
+    target = _target(spark, raw_dir, "gold", "audit_error_rates")
     _run_complete_to_table(agg, target, _checkpoint(spark, raw_dir, "audit_error_rate_windows"), "audit_error_rates")
     return spark.read.parquet(target).select(
         F.col("w.start").alias("window_start"),
