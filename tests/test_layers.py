@@ -6,13 +6,13 @@ import pytest
 
 from rxcost.plans import gold, silver
 from tests.compare import assert_same
+from tests.conftest import duck_over
 
 CASES = [
     (silver.quote_dedup, silver.QUOTE_DEDUP_SQL),
     (silver.silver_price_quote, silver.PRICE_QUOTE_SILVER_SQL),
     (silver.silver_covered_alternative, silver.COVERED_ALTERNATIVE_SILVER_SQL),
     (silver.silver_rtpb_request, silver.RTPB_REQUEST_SILVER_SQL),
-    (silver.silver_price_member, silver.PRICE_MEMBER_SILVER_SQL),
     (silver.silver_alternative_member, silver.ALTERNATIVE_MEMBER_SILVER_SQL),
     (silver.silver_claim_member, silver.CLAIM_MEMBER_SILVER_SQL),
     (silver.silver_claims_with_members, silver.CLAIMS_WITH_MEMBERS_SQL),
@@ -34,3 +34,14 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_job_matches_reference_sql(spark, sf_dir, duck, job, sql):
     assert_same(job(spark, sf_dir), duck, sql)
+
+
+def test_price_member_rows_on_small_tables(spark, small_dir):
+    """Plan-grain enrichment is quadratic in size, so its full rows are compared on the smallest tables."""
+    assert_same(silver.silver_price_member(spark, small_dir), duck_over(small_dir), silver.PRICE_MEMBER_SILVER_SQL)
+
+
+def test_price_member_counts(spark, sf_dir, duck):
+    got = silver.silver_price_member(spark, sf_dir).groupBy("plan_id").count()
+    sql = f"SELECT plan_id, count(*) AS count FROM ({silver.PRICE_MEMBER_SILVER_SQL}) GROUP BY plan_id"
+    assert_same(got, duck, sql)
