@@ -81,6 +81,15 @@ def test_connected_components_match_union_find(spark):
     assert got == expect
 
 
+def test_connected_components_follow_a_long_chain(spark):
+    links = list(range(400))
+    random.Random(1).shuffle(links)
+    edges = spark.createDataFrame([(i, i + 1) for i in links], "src INT, dst INT")
+    nodes = spark.range(402).select(F.col("id").cast("int").alias("id"))
+    got = {r.id: r.label for r in connected_components(nodes, edges).collect()}
+    assert got == {i: 0 for i in range(401)} | {401: 401}
+
+
 def test_band_semi_join_matches_brute_force(spark):
     from rxcost.operators.ranges import band_semi_join
 
