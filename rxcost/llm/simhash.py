@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxcost.llm.common import keep, read_table, rows_of, stamp
@@ -19,6 +21,10 @@ MAX_DISTANCE = 4
 HASH_SEED = 42
 # Shingles whose bits are summed in one step; bounds the memory of a long text.
 STEP = 1 << 15
+# Fingerprints that one step compares under a key; keys with more are cut into blocks.
+BLOCK = 4096
+# Crowded keys up to this number are sent to every task (12 bytes each), more are joined by a shuffle.
+BROADCAST_KEYS = 1_000_000
 
 
 def simhash(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -62,70 +68,115 @@ def fingerprints(docs: DataFrame, id_col: str, text_col: str, shingle_words: int
     )
 
 
-def wildcard_keys(max_distance: int) -> list:
-    """One key per bit: that bit's segment with the bit itself blanked out, tagged with the bit's position.
-
-    Cut into ``max_distance // 2 + 1`` segments (two at least), two fingerprints within the distance differ by
-    at most one bit in some segment, so they share the key that blanks this bit.
-    """
+def segment_edges(max_distance: int) -> list[tuple[int, int]]:
+    """First and last (exclusive) bit of each segment: few enough that one differs in at most one bit."""
     segments = max(2, max_distance // 2 + 1)
     edges = [BITS * i // segments for i in range(segments + 1)]
-    keys = []
-    for low, high in zip(edges, edges[1:]):
-        segment = F.shiftrightunsigned("fingerprint", low).bitwiseAND(F.lit((1 << (high - low)) - 1))
-        for bit in range(high - low):
-            blanked = segment.bitwiseAND(F.lit(~(1 << bit)))
-            keys.append(F.shiftleft(blanked, 6).bitwiseOR(F.lit(low + bit)))
-    return keys
+    return list(zip(edges, edges[1:]))
 
 
-def _apart(a: str, b: str):
-    return F.bit_count(F.col(a).bitwiseXOR(F.col(b)))
+def blanked_keys(segment: Column, low: int, high: int) -> list[Column]:
+    """One key per bit of a segment: the segment with this bit blanked out, tagged with the bit's position."""
+    return [
+        F.shiftleft(segment.bitwiseAND(F.lit(~(1 << bit))), 6).bitwiseOR(F.lit(low + bit)) for bit in range(high - low)
+    ]
 
 
-def linked_fingerprints(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
-    """Label distinct fingerprints with their component under "differs in at most ``max_distance`` bits".
+def _segment(low: int, high: int) -> Column:
+    return F.shiftrightunsigned("fingerprint", low).bitwiseAND(F.lit((1 << (high - low)) - 1))
+
 
-    First every fingerprint is tried against the smallest one of each key it has, which joins most of a
-    crowd of near copies without pairing them all. Then only keys that still hold several components
-    are searched in full, the fingerprints outside the key's most frequent component against all of them.
-    No link between components can be missed: each lies under a shared key.
+def crowded_keys(prints: DataFrame, max_distance: int) -> DataFrame:
+    """Keys that more than about ``BLOCK`` fingerprints share, with the number of blocks to cut them into.
+
+    A key's fingerprints have one of two segment values, so counting segments finds them all.
     """
-    keyed = prints.select("fingerprint", F.explode(F.array(*wildcard_keys(max_distance))).alias("key"))
-    leads = (
-        keyed.groupBy("key")
-        .agg(F.min("fingerprint").alias("lead"), F.max("fingerprint").alias("last"))
-        .where("lead < last")
-        .select("key", "lead")
+    found = []
+    for low, high in segment_edges(max_distance):
+        counts = prints.groupBy(_segment(low, high).alias("segment")).agg(F.count(F.lit(1)).alias("n"))
+        keys = F.explode(F.array(*blanked_keys(F.col("segment"), low, high)))
+        found.append(counts.where(F.col("n") > BLOCK // 2).select(keys.alias("key"), "n"))
+    return (
+        reduce(DataFrame.unionByName, found)
+        .groupBy("key")
+        .agg(F.ceil(F.sum("n") / BLOCK).cast("int").alias("blocks"))
+        .where("blocks > 1")
     )
-    crowded = keep(keyed.join(leads, "key"))
-    near_lead = crowded.where((F.col("fingerprint") != F.col("lead")) & (_apart("fingerprint", "lead") <= max_distance))
-    nodes = prints.select(F.col("fingerprint").alias("id"))
-    first = keep(connected_components(nodes, near_lead.select(F.col("fingerprint").alias("src"), F.col("lead").alias("dst"))))
 
-    members = crowded.select("key", "fingerprint").join(
-        first.select(F.col("id").alias("fingerprint"), F.col("label").alias("part")), "fingerprint"
-    )
-    parts = members.groupBy("key", "part").agg(F.count(F.lit(1)).alias("n"))
-    mixed = (
-        parts.groupBy("key")
-        .agg(F.max(F.struct("n", "part")).alias("main"), F.count(F.lit(1)).alias("parts"))
-        .where("parts > 1")
-        .select("key", F.col("main.part").alias("main"))
-    )
-    mixed_members = members.join(mixed, "key")
-    rest = mixed_members.where("part != main").select(
-        "key", F.col("fingerprint").alias("other"), F.col("part").alias("other_part")
+
+def keyed_blocks(prints: DataFrame, max_distance: int) -> DataFrame:
+    """Every fingerprint under each of its keys; under crowded keys once for every pair of blocks it is in."""
+    keys = [key for low, high in segment_edges(max_distance) for key in blanked_keys(_segment(low, high), low, high)]
+    keyed = prints.select("fingerprint", F.explode(F.array(*keys)).alias("key"))
+    crowded = keep(crowded_keys(prints, max_distance))
+    count = crowded.count()
+    if not count:
+        return keyed.withColumns({"low": F.lit(0), "high": F.lit(0)})
+    if count <= BROADCAST_KEYS:
+        crowded = F.broadcast(crowded)
+    blocks = F.coalesce("blocks", F.lit(1))
+    return (
+        keyed.join(crowded, "key", "left")
+        .withColumn("own", F.pmod(F.xxhash64("fingerprint"), blocks).cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        .select("fingerprint", "key", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
     )
-    across = mixed_members.join(
-        rest,
-        (mixed_members["key"] == rest["key"])
-        & (F.col("part") != F.col("other_part"))
-        & (_apart("fingerprint", "other") <= max_distance),
-    ).select(F.col("part").alias("src"), F.col("other_part").alias("dst"))
-    joined = connected_components(first.select(F.col("label").alias("id")), across)
-    return first.join(joined.select(F.col("id").alias("label"), F.col("label").alias("component")), "label").select(
-        F.col("id").alias("fingerprint"), "component"
+
+
+def links_within(groups: np.ndarray, prints: np.ndarray, max_distance: int) -> tuple[np.ndarray, np.ndarray]:
+    """Links that connect what is near within each run of equal ``groups``.
+
+    Each fingerprint meets the next one of its run, then the one after, and so on, all runs at once. Links inside
+    what is connected already are left out, so a crowd of near copies yields few links, not all pairs.
+    """
+    roots, found = np.arange(len(prints)), []
+    step, at = 1, np.flatnonzero(groups[1:] == groups[:-1])
+    while len(at):
+        a = at[np.bitwise_count((prints[at] ^ prints[at + step]).view(np.uint64)) <= max_distance]
+        a = a[roots[a] != roots[a + step]]
+        if len(a):
+            found.append((prints[a], prints[a + step]))
+            one, two = roots[a], roots[a + step]
+            np.minimum.at(roots, np.maximum(one, two), np.minimum(one, two))
+            while (roots[roots] != roots).any():
+                roots = roots[roots]
+        step += 1
+        at = at[at + step < len(prints)]
+        at = at[groups[at + step] == groups[at]]
+    if not found:
+        return prints[:0], prints[:0]
+    return np.concatenate([f[0] for f in found]), np.concatenate([f[1] for f in found])
+
+
+def linked_fingerprints(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
+    """Label distinct fingerprints with their component under "differs in at most ``max_distance`` bits".
+
+    Cut into few enough segments, two such fingerprints differ by at most one bit in some segment, so they
+    share the key that blanks this bit. Tasks receive whole keys (crowded ones in pairs of blocks),
+    compare all fingerprints under each and return only links that connect them.
+    """
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def links(rows: np.ndarray) -> pa.RecordBatch:
+            groups = np.cumsum(np.concatenate(([0], (rows[1:, :3] != rows[:-1, :3]).any(axis=1))))
+            pairs = links_within(groups, rows[:, 3], max_distance)
+            return pa.RecordBatch.from_arrays([pa.array(p) for p in pairs], ["src", "dst"])
+
+        rest = np.empty((0, 4), np.int64)
+        for batch in batches:
+            new = np.stack([batch[c].to_numpy().astype(np.int64) for c in ("key", "low", "high", "fingerprint")], axis=1)
+            rows = np.concatenate((rest, new))
+            last = np.flatnonzero((rows[:, :3] != rows[-1, :3]).any(axis=1))
+            whole = last[-1] + 1 if len(last) else 0
+            yield links(rows[:whole])
+            rest = rows[whole:]
+        yield links(rest)
+
+    group = ["key", "low", "high"]
+    dealt = keyed_blocks(prints, max_distance).repartition(*group).sortWithinPartitions(*group)
+    edges = keep(dealt.mapInArrow(link, "src long, dst long"))
+    return connected_components(prints.select(F.col("fingerprint").alias("id")), edges).select(
+        F.col("id").alias("fingerprint"), F.col("label").alias("component")
     )
 
 

@@ -3,6 +3,7 @@ import random
 import pytest
 import xxhash
 
+from rxcost.llm import simhash as simhash_module
 from rxcost.llm.simhash import drop_near_duplicates, linked_fingerprints, near_duplicates, simhash
 from tests.llm.rows import documents
 
@@ -40,8 +41,9 @@ def components(prints, distance):
     return {frozenset(p for p in prints if label[p] == root) for root in set(label.values())}
 
 
-@pytest.mark.parametrize("distance", [1, 4, 7])
-def test_links_match_brute_force(spark, distance):
+@pytest.mark.parametrize("distance, block", [(1, 4096), (4, 4096), (4, 4), (7, 4)])
+def test_links_match_brute_force(spark, monkeypatch, distance, block):
+    monkeypatch.setattr(simhash_module, "BLOCK", block)
     rng = random.Random(distance)
     prints = {0, (1 << 64) - 1}
     for _ in range(12):
