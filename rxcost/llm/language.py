@@ -28,8 +28,6 @@ LEARNING_RATE = 20.0
 SEED = 5
 # Text hashed in one step by a Python worker, in bytes.
 STEP = 1 << 19
-# Documents accepted at the calibrated threshold are right at least this often.
-PRECISION = 0.99
 # An accepted answer is at least this many times likelier than one picked blindly.
 BETTER_THAN_GUESS = 1.6
 
@@ -128,22 +126,18 @@ def _means(features: list[np.ndarray], rows: np.ndarray) -> np.ndarray:
 
 
 def calibrate(model: LanguageModel, texts: list[bytes], labels: np.ndarray) -> LanguageModel:
-    """Choose the temperature with the best likelihood on held-back snippets, then the lowest threshold
-    above which the answers are right at the wanted rate. An answer hardly likelier than a guess is never accepted."""
+    """Choose the temperature with the best likelihood on held-back snippets, so that scores are chances.
+
+    An answer is then rejected if its chance is hardly better than a guess. The threshold rests on the chance
+    alone: labels that are wrong in the data lower the scores but cannot raise the bar for clean texts.
+    """
     model.threshold = min(0.5, BETTER_THAN_GUESS / len(model.languages))
-    if not texts:
-        return model
-    scores = model.logits(texts)
-    right = np.arange(len(labels)), labels
-    temperatures = np.geomspace(0.1, 10, 41)
-    losses = [-np.log(softmax(scores / t)[right] + 1e-12).mean() for t in temperatures]
-    model.temperature = float(temperatures[int(np.argmin(losses))])
-    chances = softmax(scores / model.temperature)
-    best, hit = chances.max(axis=1), chances.argmax(axis=1) == labels
-    order = np.argsort(-best)
-    precise = np.flatnonzero(np.cumsum(hit[order]) / np.arange(1, len(hit) + 1) >= PRECISION)
-    if len(precise) and precise[-1] + 1 < len(order):
-        model.threshold = max(model.threshold, float(best[order][precise[-1]]))
+    if len(texts):
+        scores = model.logits(texts)
+        right = np.arange(len(labels)), labels
+        temperatures = np.geomspace(0.1, 10, 41)
+        losses = [-np.log(softmax(scores / t)[right] + 1e-12).mean() for t in temperatures]
+        model.temperature = float(temperatures[int(np.argmin(losses))])
     return model
 
 
