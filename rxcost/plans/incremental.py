@@ -1,18 +1,14 @@
-"""Keyed incremental upsert of quote batches without a transactional table format.
+"""Keyed incremental upsert of delivered quote files without a transactional table format.
 
-Arriving quotes are cut, in arrival order, into consecutive batches. Each batch
-is written once as a change set (``changes/batch=N``) and then recorded in a
-commit log (``commits/batch=N``). The keyed target is the latest delivery per
-transaction over all committed change sets, compacted into a snapshot named by the batches it covers.
+Each run takes the files that no commit covers yet, writes their rows as one change set
+(``changes/batch=N``) and then records the files in a commit log (``commits/batch=N``). The keyed target is
+the latest delivery per transaction over all committed change sets.
 
-* Replaying a batch rewrites the same change set with the same rows, so it
-  changes nothing.
-* A restart reads the commit log and resumes after the last committed batch.
-* Work per batch is proportional to the batch, not to the whole target: only
-  compaction touches everything, and it is a single shuffle on the key.
-
-With a table format that supports MERGE (Delta, Iceberg) the same batches can be
-merged in place; the result is the same rows.
+* A file is known by its path and modification time, so a rewritten file is a new delivery.
+* A run that stops before its commit leaves the files uncommitted; the next run takes them again and
+  replaces the unfinished change set.
+* A run is one job over all new files, however many rows they hold; files can be taken in smaller batches,
+  and the batch size may change at any time, because commits name files, not row numbers.
 """
 
 from __future__ import annotations
@@ -25,86 +21,12 @@ from rxcost.functions import parse_iso_utc
 from rxcost.plans.common import landing, store_for
 from rxcost.plans.silver import ISO_UTC_PARSE_SQL, QUOTE_DEDUP_SQL
 from rxcost.schemas import QUOTE_RAW_COLUMNS
+from rxcost.sources.store import ensure_checkpoint_dir
 
-DEFAULT_BATCH_ROWS = 1_000_000
 # Version of the change-set and commit-log layout; a new layout starts a fresh folder.
-LAYOUT_VERSION = 1
-
-
-def conform_quote_batch(batch: DataFrame) -> DataFrame:
-    """Quote columns as in the target: the raw thirteen with the response time parsed as UTC."""
-    return batch.select(
-        *[
-            parse_iso_utc(c).alias(c) if c == "response_timestamp_utc" else F.col(c)
-            for c in QUOTE_RAW_COLUMNS
-        ],
-        "__arrival",
-    )
-
-
-def latest_per_key(changes: DataFrame, key: str = "transaction_id") -> DataFrame:
-    """Keep the latest delivery (highest batch, then arrival) of each non-null key."""
-    best = (
-        changes.where(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(F.max(F.struct("batch", "__arrival", *[c for c in changes.columns if c not in (key, "batch", "__arrival")])).alias("__r"))
-    )
-    return best.select(key, *[F.col(f"__r.{c}").alias(c) for c in changes.columns if c not in (key, "batch", "__arrival")])
-
-
-class QuoteUpserter:
-    """Upserts quote batches into a keyed target under ``base``, resumable and replay-safe."""
-
-    def __init__(self, spark: SparkSession, base: str):
-        self.spark = spark
-        self.base = base.rstrip("/")
-
-    @property
-    def changes(self) -> str:
-        return f"{self.base}/changes"
-
-    @property
-    def commits(self) -> str:
-        return f"{self.base}/commits"
-
-    def snapshot(self, done: list[int]) -> str:
-        """Folder of the compacted target for a set of committed batches."""
-        return f"{self.base}/snapshots/upto={max(done)}_batches={len(done)}"
-
-    def committed(self) -> set[int]:
-        try:
-            rows = self.spark.read.parquet(self.commits).select("batch").distinct().collect()
-        except AnalysisException:
-            return set()
-        return {r.batch for r in rows}
-
-    def apply(self, batch_no: int, batch: DataFrame) -> None:
-        """Write one batch's change set, then record its commit; safe to repeat."""
-        out = conform_quote_batch(batch)
-        out.write.mode("overwrite").parquet(f"{self.changes}/batch={batch_no}")
-        self.spark.createDataFrame([(batch_no,)], "batch INT").write.mode("overwrite").parquet(
-            f"{self.commits}/batch={batch_no}"
-        )
-
-    def compact(self) -> DataFrame:
-        """The latest delivery per key over all committed change sets, as a snapshot folder.
-
-        Snapshots are named by the committed batches they cover, so an existing
-        snapshot is reused (a replay or rerun rewrites nothing readers depend on)
-        and a new commit produces a new folder.
-        """
-        done = sorted(self.committed())
-        if not done:
-            return self.spark.createDataFrame([], TARGET_SCHEMA)
-        target = self.snapshot(done)
-        try:
-            return self.spark.read.parquet(target)
-        except AnalysisException:
-            pass
-        changes = self.spark.read.parquet(self.changes).where(F.col("batch").isin(done))
-        latest_per_key(changes).select(*QUOTE_RAW_COLUMNS).write.mode("overwrite").parquet(target)
-        return self.spark.read.parquet(target)
-
+LAYOUT_VERSION = 2
+ORIGIN = ("__file", "__modified", "__row")
+COMMIT_SCHEMA = "__file STRING, __modified TIMESTAMP, batch INT"
 
 TARGET_SCHEMA = (
     "transaction_id STRING, patient_plan_type STRING, plan_id STRING, drug_ndc STRING, pharmacy_type STRING, "
@@ -114,45 +36,73 @@ TARGET_SCHEMA = (
 )
 
 
+def conform_quotes(quotes: DataFrame) -> DataFrame:
+    """Quote columns as in the target, the response time parsed as UTC, with each row's origin."""
+    parsed = parse_iso_utc("response_timestamp_utc").alias("response_timestamp_utc")
+    return quotes.select(*[parsed if c == "response_timestamp_utc" else F.col(c) for c in QUOTE_RAW_COLUMNS], *ORIGIN)
+
+
+def latest_per_key(changes: DataFrame, key: str = "transaction_id") -> DataFrame:
+    """The last delivery of each non-null key: highest batch, then file name, then place in the file."""
+    values = [c for c in QUOTE_RAW_COLUMNS if c != key]
+    best = changes.where(F.col(key).isNotNull()).groupBy(key)
+    best = best.agg(F.max(F.struct("batch", *ORIGIN, *values)).alias("__r"))
+    return best.select(*[F.col(c if c == key else f"__r.{c}").alias(c) for c in QUOTE_RAW_COLUMNS])
+
+
+def committed_files(spark: SparkSession, base: str) -> DataFrame:
+    try:
+        return spark.read.schema(COMMIT_SCHEMA).parquet(f"{base}/commits")
+    except AnalysisException:
+        return spark.createDataFrame([], COMMIT_SCHEMA)
+
+
 def upsert_quotes(
-    spark: SparkSession,
-    quotes: DataFrame,
-    base: str,
-    batch_rows: int = DEFAULT_BATCH_ROWS,
-    stop_after: int | None = None,
+    spark: SparkSession, quotes: DataFrame, base: str, batch_files: int | None = None, stop_after: int | None = None
 ) -> DataFrame:
-    """Cut ``quotes`` (carrying ``__arrival``, see ``Landing.read_with_arrival``) into arrival-ordered batches of ``batch_rows`` and upsert each not yet committed.
+    """Upsert all quotes of files not yet committed under ``base`` and return the keyed target.
 
-    ``stop_after`` ends the run after that many newly applied batches (a planned
-    stop); calling again resumes after the last committed batch. Returns the
-    compacted target.
+    ``quotes`` comes from ``Landing.read_with_origin``. ``batch_files`` limits the files of one batch; ``stop_after``
+    ends the run after that many batches, and calling again goes on from there.
     """
-    staged = quotes.withColumn("__batch", F.floor(F.col("__arrival") / F.lit(batch_rows)).cast("int"))
-    up = QuoteUpserter(spark, base)
-    stage_dir = f"{up.base}/arrivals/rows={batch_rows}"
-    try:
-        arrivals = spark.read.parquet(stage_dir)
-    except AnalysisException:
-        staged.write.mode("overwrite").partitionBy("__batch").parquet(stage_dir)
-        arrivals = spark.read.parquet(stage_dir)
-    batches = sorted(r["__batch"] for r in arrivals.select("__batch").distinct().collect())
-    done = up.committed()
+    ensure_checkpoint_dir(spark)
+    files = quotes.select("__file", "__modified").distinct()
     applied = 0
-    for b in batches:
-        if b in done:
-            continue
-        if stop_after is not None and applied >= stop_after:
+    while stop_after is None or applied < stop_after:
+        log = committed_files(spark, base)
+        new = files.join(log, ["__file", "__modified"], "left_anti")
+        if batch_files is not None:
+            new = new.orderBy("__modified", "__file").limit(batch_files)
+        new = new.checkpoint()  # the files of this batch, whatever arrives meanwhile
+        if new.isEmpty():
             break
-        up.apply(b, arrivals.where(F.col("__batch") == b).drop("__batch"))
+        batch = (log.agg(F.max("batch")).first()[0] or 0) + 1
+        rows = conform_quotes(quotes.join(new, ["__file", "__modified"], "left_semi"))
+        rows.write.mode("overwrite").parquet(f"{base}/changes/batch={batch}")
+        new.coalesce(1).write.mode("overwrite").parquet(f"{base}/commits/batch={batch}")
         applied += 1
-    return up.compact()
+    return compact(spark, base)
+
+
+def compact(spark: SparkSession, base: str) -> DataFrame:
+    """The latest delivery per key over the committed change sets, kept as a snapshot named by the last batch."""
+    last = committed_files(spark, base).agg(F.max("batch")).first()[0]
+    if last is None:
+        return spark.createDataFrame([], TARGET_SCHEMA)
+    target = f"{base}/snapshots/upto={last}"
+    try:
+        return spark.read.parquet(target)
+    except AnalysisException:
+        changes = spark.read.parquet(f"{base}/changes").where(F.col("batch") <= last)
+        latest_per_key(changes).write.mode("overwrite").parquet(target)
+        return spark.read.parquet(target)
 
 
-def quote_incremental_upsert(spark: SparkSession, raw_dir: str, batch_rows: int = DEFAULT_BATCH_ROWS) -> DataFrame:
-    """Merge the raw quotes, batch by batch in arrival order, into the keyed silver ``quote_upsert`` table."""
-    raw = landing(spark, raw_dir)
+def quote_incremental_upsert(spark: SparkSession, raw_dir: str, batch_files: int | None = None) -> DataFrame:
+    """Merge newly delivered quote files into the keyed silver ``quote_upsert`` table and return it."""
+    quotes = landing(spark, raw_dir).read_with_origin("fact_price_quote")
     base = f"{store_for(spark, raw_dir).location('silver', 'quote_upsert')}-v{LAYOUT_VERSION}"
-    return upsert_quotes(spark, raw.read_with_arrival("fact_price_quote"), base, batch_rows)
+    return upsert_quotes(spark, quotes, base, batch_files)
 
 
 # --- reference SQL (DuckDB) -------------------------------------------------------------------

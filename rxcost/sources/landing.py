@@ -10,7 +10,7 @@ leading zeros.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -57,20 +57,13 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def with_arrival(df: DataFrame) -> DataFrame:
-    """Add ``__arrival``: the row's position in arrival order (files by name, rows in file order).
-
-    Per-file row counts (one small row per file) give each file's offset, so the
-    numbering is computed in parallel without a global sort.
-    """
-    d = df.select("*", F.col("_metadata.file_path").alias("__file"), F.col("_metadata.row_index").alias("__row"))
-    counts = d.groupBy("__file").agg(F.count(F.lit(1)).alias("__n"))
-    w = Window.orderBy("__file").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.withColumn("__offset", F.coalesce(F.sum("__n").over(w), F.lit(0))).select("__file", "__offset")
-    return (
-        d.join(F.broadcast(offsets), "__file")
-        .withColumn("__arrival", F.col("__offset") + F.col("__row"))
-        .drop("__file", "__row", "__offset")
+def with_origin(df: DataFrame) -> DataFrame:
+    """Add the delivered file of each row (``__file``, ``__modified``) and the row's place in it (``__row``)."""
+    return df.select(
+        "*",
+        F.col("_metadata.file_path").alias("__file"),
+        F.col("_metadata.file_modification_time").alias("__modified"),
+        F.col("_metadata.row_index").alias("__row"),
     )
 
 
@@ -99,11 +92,19 @@ class Landing:
                 raise MissingInput(f"raw table {table!r} not found at {self.path(table)}") from exc
             raise
 
-    def read_with_arrival(self, table: str) -> DataFrame:
-        """Like ``read``, plus ``__arrival``: each row's position in arrival (file, then row) order."""
+    def read_with_origin(self, table: str) -> DataFrame:
+        """Like ``read``, plus the file each row was delivered in and its place there."""
         if self.fmt != "parquet":
-            raise ValueError("arrival order is read from Parquet row positions")
-        return bind_by_name(with_arrival(read_parquet(self.spark, self.path(table))), LANDING_SCHEMAS.get(table))
+            raise ValueError("row places are read from Parquet files")
+        return bind_by_name(with_origin(read_parquet(self.spark, self.path(table))), LANDING_SCHEMAS.get(table))
+
+    def version(self, table: str) -> str:
+        """Tells deliveries of a table landed as one file apart; empty for a folder, whose files only add up."""
+        path = self.path(table)
+        if self._is_dir(path):
+            return ""
+        file = self.spark.read.format("binaryFile").load(path).select("length", "modificationTime").first()
+        return f"-{file['length']}-{int(file['modificationTime'].timestamp() * 1000)}"
 
     def stream(self, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
         """Read a raw table as a stream of arriving files, in arrival order, under its landing schema.

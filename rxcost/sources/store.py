@@ -132,7 +132,8 @@ class CatalogStore:
             w = w.partitionBy(*partition_by)
         if bucket_by:
             n = int(self.spark.conf.get(BUCKETS_CONF, None) or self.spark.conf.get("spark.sql.shuffle.partitions"))
-            w = w.bucketBy(n, bucket_by).sortBy(bucket_by)
+            w = df.repartition(n, bucket_by).write.mode("overwrite").format(self.fmt)  # one file for each bucket
+            w = (w.partitionBy(*partition_by) if partition_by else w).bucketBy(n, bucket_by).sortBy(bucket_by)
         keep = self._location_to_keep(layer, table)
         if keep:
             w = w.option("path", keep)

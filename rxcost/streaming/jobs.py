@@ -44,12 +44,15 @@ def _prefer_rocksdb(spark: SparkSession) -> None:
         spark.conf.set(STATE_PROVIDER_CONF, ROCKSDB_PROVIDER)
 
 
-def _checkpoint(spark: SparkSession, raw_dir: str, name: str) -> str:
-    return f"{store_for(spark, raw_dir).base}/_checkpoints/{name}-v{STATE_VERSION}"
+def _folders(spark: SparkSession, raw_dir: str, source: str, name: str, layer: str, table: str) -> tuple[str, str]:
+    """Folders of a job's result and of its state.
 
-
-def _target(spark: SparkSession, raw_dir: str, layer: str, table: str) -> str:
-    return f"{store_for(spark, raw_dir).location(layer, table)}-v{STATE_VERSION}"
+    A stream never reads a path twice, so a source that is rewritten as one file gets fresh folders with
+    each delivery; a source that grows by files keeps its own.
+    """
+    version = f"v{STATE_VERSION}{landing(spark, raw_dir).version(source)}"
+    store = store_for(spark, raw_dir)
+    return f"{store.location(layer, table)}-{version}", f"{store.base}/_checkpoints/{name}-{version}"
 
 
 def _run_file_sink(stream: DataFrame, target: str, checkpoint: str, name: str) -> None:
@@ -134,8 +137,8 @@ def quote_stream_to_silver(spark: SparkSession, raw_dir: str, max_files_per_trig
     stream = conform_quote_stream(
         raw.stream("fact_price_quote", max_files_per_trigger), raw.read("dim_plan"), raw.read("dim_drug")
     )
-    target = _target(spark, raw_dir, "silver", "fact_price_quote_stream")
-    _run_file_sink(stream, target, _checkpoint(spark, raw_dir, "quote_stream_to_silver"), "quote_stream_to_silver")
+    target, state = _folders(spark, raw_dir, "fact_price_quote", "quote_stream_to_silver", "silver", "fact_price_quote_stream")
+    _run_file_sink(stream, target, state, "quote_stream_to_silver")
     return spark.read.parquet(target)
 
 
@@ -144,8 +147,8 @@ def quote_stream_kpis(spark: SparkSession, raw_dir: str, max_files_per_trigger:
     _prefer_rocksdb(spark)
     raw = landing(spark, raw_dir)
     agg = hourly_quote_kpis(raw.stream("fact_price_quote", max_files_per_trigger))
-    target = _target(spark, raw_dir, "gold", "hourly_quote_kpis")
-    _run_complete_to_table(agg, target, _checkpoint(spark, raw_dir, "quote_stream_kpis"), "quote_stream_kpis")
+    target, state = _folders(spark, raw_dir, "fact_price_quote", "quote_stream_kpis", "gold", "hourly_quote_kpis")
+    _run_complete_to_table(agg, target, state, "quote_stream_kpis")
     return spark.read.parquet(target).select(
         F.col("w.start").alias("window_start"),
         F.col("w.end").alias("window_end"),
@@ -161,8 +164,8 @@ def audit_stream_ingest(spark: SparkSession, raw_dir: str, max_files_per_trigger
     _prefer_rocksdb(spark)
     raw = landing(spark, raw_dir)
     stream = first_audit_events(raw.stream("audit_event", max_files_per_trigger))
-    target = _target(spark, raw_dir, "silver", "audit_event_silver")
-    _run_file_sink(stream, target, _checkpoint(spark, raw_dir, "audit_stream_ingest"), "audit_stream_ingest")
+    target, state = _folders(spark, raw_dir, "audit_event", "audit_stream_ingest", "silver", "audit_event_silver")
+    _run_file_sink(stream, target, state, "audit_stream_ingest")
     return spark.read.parquet(target)
 
 
@@ -173,8 +176,8 @@ def audit_error_rate_windows(
     _prefer_rocksdb(spark)
     raw = landing(spark, raw_dir)
     agg = error_rate_windows(raw.stream("audit_event", max_files_per_trigger))
-    target = _target(spark, raw_dir, "gold", "audit_error_rates")
-    _run_complete_to_table(agg, target, _checkpoint(spark, raw_dir, "audit_error_rate_windows"), "audit_error_rates")
+    target, state = _folders(spark, raw_dir, "audit_event", "audit_error_rate_windows", "gold", "audit_error_rates")
+    _run_complete_to_table(agg, target, state, "audit_error_rates")
     return spark.read.parquet(target).select(
         F.col("w.start").alias("window_start"),
         "source_system",

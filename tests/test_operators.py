@@ -123,3 +123,12 @@ def test_running_total_equals_whole_key_window(spark):
     expect = df.withColumn("r", F.sum("v").over(w))
     assert got.exceptAll(expect.select(*got.columns)).count() == 0
     assert got.count() == 300
+
+
+def test_band_ends_to_the_microsecond(spark):
+    from rxcost.operators.ranges import band_semi_join
+
+    t, day = dt.datetime(2025, 1, 1, 0, 0, 0, 250_000), dt.timedelta(days=30)
+    left = spark.createDataFrame([(1, t), (2, t)], "k INT, t TIMESTAMP")
+    right = spark.createDataFrame([(1, t + day), (2, t + day + dt.timedelta(microseconds=1))], "rk INT, rt TIMESTAMP")
+    assert [r.k for r in band_semi_join(left, right, [("k", "rk")], "t", "rt", 30 * 86400).collect()] == [1]

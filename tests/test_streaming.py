@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -62,26 +64,45 @@ def test_stream_restart_after_each_file_gives_same_table(spark, duck, split_land
 
 
 def test_upsert_matches_reference(spark, sf_dir, duck):
-    assert_same(incremental.quote_incremental_upsert(spark, sf_dir, 2500), duck, incremental.UPSERT_TARGET_SQL)
-
-
-def test_upsert_resumes_and_replays(spark, sf_dir, duck):
-    base = tempfile.mkdtemp(prefix="upsert-", dir="/tmp")
-    quotes = Landing(spark, sf_dir).read_with_arrival("fact_price_quote")
-    incremental.upsert_quotes(spark, quotes, base, 1000, stop_after=2)
-    assert incremental.QuoteUpserter(spark, base).committed() == {0, 1}
-    incremental.upsert_quotes(spark, quotes, base, 1000, stop_after=3)
-    final = incremental.upsert_quotes(spark, quotes, base, 1000)
-    up = incremental.QuoteUpserter(spark, base)
-    staged = spark.read.parquet(f"{base}/arrivals/rows=1000")
-    up.apply(1, staged.where(F.col("__batch") == 1).drop("__batch"))
-    replayed = up.compact()
-    assert_same(final, duck, incremental.UPSERT_TARGET_SQL)
-    assert_same(replayed, duck, incremental.UPSERT_TARGET_SQL)
-
-
-def test_upsert_result_does_not_depend_on_batch_size(spark, sf_dir):
-    quotes = Landing(spark, sf_dir).read_with_arrival("fact_price_quote")
-    a = incremental.upsert_quotes(spark, quotes, tempfile.mkdtemp(prefix="upsert-", dir="/tmp"), 700)
-    b = incremental.upsert_quotes(spark, quotes, tempfile.mkdtemp(prefix="upsert-", dir="/tmp"), 5000)
-    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    assert_same(incremental.quote_incremental_upsert(spark, sf_dir), duck, incremental.UPSERT_TARGET_SQL)
+
+
+def copy_part(spark, source, target, number):
+    """Deliver one more file of the split landing."""
+    os.makedirs(target, exist_ok=True)
+    name = sorted(f for f in os.listdir(source) if f.endswith(".parquet"))[number]
+    shutil.copy(os.path.join(source, name), os.path.join(target, f"{number}-{name}"))
+
+
+def test_upsert_takes_new_files_and_any_batch_size(spark, duck, split_landing):
+    """Files arrive between runs, the batch size changes half way, and a lost commit is taken again."""
+    landed, base = (tempfile.mkdtemp(prefix="upsert-", dir="/tmp") for _ in range(2))
+    source, table = (os.path.join(d, "fact_price_quote.parquet") for d in (split_landing, landed))
+
+    def run(*options):
+        return incremental.upsert_quotes(spark, Landing(spark, landed).read_with_origin("fact_price_quote"), base, *options)
+
+    copy_part(spark, source, table, 0)
+    first = run().count()
+    for number in (1, 2):
+        copy_part(spark, source, table, number)
+    second = run(1, 1).count()
+    assert first < second < run(2).count()
+    copy_part(spark, source, table, 3)
+    rows = incremental.conform_quotes(Landing(spark, landed).read_with_origin("fact_price_quote"))
+    rows.limit(5).write.parquet(f"{base}/changes/batch=4")  # a run that stopped before its commit
+    assert_same(run(), duck, incremental.UPSERT_TARGET_SQL)
+    assert_same(run(1), duck, incremental.UPSERT_TARGET_SQL)
+
+
+def test_stream_reads_a_rewritten_single_file(spark, sf_dir, duck):
+    landed = tempfile.mkdtemp(prefix="landing-", dir="/tmp")
+    for table in ("dim_plan", "dim_drug"):
+        shutil.copy(os.path.join(sf_dir, f"{table}.parquet"), landed)
+    file = os.path.join(landed, "fact_price_quote.parquet")
+    pq.write_table(pq.read_table(os.path.join(sf_dir, "fact_price_quote.parquet")).slice(0, 50), file)
+    first = jobs.quote_stream_to_silver(spark, landed).count()
+    shutil.copy(os.path.join(sf_dir, "fact_price_quote.parquet"), file)
+    rewritten = jobs.quote_stream_to_silver(spark, landed)
+    assert 0 < first < rewritten.count()
+    assert_same(rewritten, duck, jobs.QUOTE_STREAM_SILVER_SQL)
