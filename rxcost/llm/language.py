@@ -150,7 +150,7 @@ def labelled_snippets(
     draw = F.pmod(F.xxhash64(F.lit(SEED), F.col(text_col)), F.lit(1 << 30)) / (1 << 30)
     sample = (
         rows.select(F.col(lang_col).alias("language"), F.col(text_col).alias("text"), draw.alias("draw"))
-        .join(counts, "language")
+        .join(F.broadcast(counts), "language")  # one row for each language
         .where(F.col("draw") < F.lit(rows_per_language) / F.col("n"))
     )
     sizes = F.array(*map(F.lit, SNIPPET_CHARS))
