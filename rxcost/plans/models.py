@@ -25,6 +25,8 @@ from rxcost.plans.prior_auth import first_drug_per_ndc
 from rxcost.plans.silver import dedup_quotes
 
 SEED = 7
+# Bins for numeric features; more are used where a categorical one has more values.
+MIN_BINS = 64
 
 
 def held_out(id_col: str) -> F.Column:
@@ -61,8 +63,11 @@ def _fill_numeric(df: DataFrame, cols) -> DataFrame:
     return df.withColumns({c: F.coalesce(F.col(c).cast("double"), F.lit(-1.0)) for c in cols})
 
 
-def _indexers(cols):
-    return [StringIndexer(inputCol=c, outputCol=f"{c}__ix", handleInvalid="keep") for c in cols]
+def _indexers(train: DataFrame, cols):
+    """Fitted indexers of ``cols`` and the bins that trees need to tell all their values apart."""
+    stages = [StringIndexer(inputCol=c, outputCol=f"{c}__ix", handleInvalid="keep") for c in cols]
+    fitted = Pipeline(stages=stages).fit(train)
+    return fitted, max(MIN_BINS, *(len(m.labels) + 1 for m in fitted.stages))
 
 
 # --- out-of-pocket price ----------------------------------------------------------------------
@@ -108,14 +113,17 @@ def price_model(examples: DataFrame) -> DataFrame:
     features = [f"{c}__ix" for c in PRICE_CATEGORICAL] + list(PRICE_NUMERIC) + [
         "drug_ndc__te", "plan_id__te", "plan_drug__te"
     ]
+    train = enc.where(~held_out("transaction_id"))
+    indexers, bins = _indexers(train, PRICE_CATEGORICAL)
     pipeline = Pipeline(
-        stages=_indexers(PRICE_CATEGORICAL)
-        + [
+        stages=[
+            indexers,
             VectorAssembler(inputCols=features, outputCol="features", handleInvalid="keep"),
-            GBTRegressor(labelCol="label", featuresCol="features", maxIter=40, maxDepth=5, maxBins=64, seed=SEED),
+            GBTRegressor(labelCol="label", featuresCol="features", maxIter=40, maxDepth=5, maxBins=bins, seed=SEED),
         ]
     )
-    model = pipeline.fit(enc.where(~held_out("transaction_id")))
+    model = pipeline.fit(train)
+    enc.unpersist()
     scored = model.transform(enc.where(held_out("transaction_id")))
     return scored.select("transaction_id", F.greatest(F.col("prediction"), F.lit(0.0)).alias("predicted_price"))
 
@@ -161,14 +169,17 @@ def pa_model(examples: DataFrame) -> DataFrame:
         enc = target_encode(train, enc, key, "label", f"{key}__te")
     enc = _fill_numeric(enc.fillna({c: "" for c in PA_CATEGORICAL}), PA_NUMERIC).persist()
     features = [f"{c}__ix" for c in PA_CATEGORICAL] + list(PA_NUMERIC) + ["ndc__te", "plan_id__te"]
+    train = enc.where(~held_out("pa_request_id"))
+    indexers, bins = _indexers(train, PA_CATEGORICAL)
     pipeline = Pipeline(
-        stages=_indexers(PA_CATEGORICAL)
-        + [
+        stages=[
+            indexers,
             VectorAssembler(inputCols=features, outputCol="features", handleInvalid="keep"),
-            GBTClassifier(labelCol="label", featuresCol="features", maxIter=40, maxDepth=4, maxBins=64, seed=SEED),
+            GBTClassifier(labelCol="label", featuresCol="features", maxIter=40, maxDepth=4, maxBins=bins, seed=SEED),
         ]
     )
-    model = pipeline.fit(enc.where(~held_out("pa_request_id")))
+    model = pipeline.fit(train)
+    enc.unpersist()
     scored = model.transform(enc.where(held_out("pa_request_id")))
     return scored.select("pa_request_id", vector_to_array("probability")[1].alias("denial_probability"))
 

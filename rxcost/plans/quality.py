@@ -58,37 +58,44 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-def orphan_check(child: DataFrame, child_col: str, parent: DataFrame, parent_col: str, label: tuple[str, str]):
-    """Rows and distinct keys of ``child`` whose non-null key matches no ``parent`` row.
+def orphans_by_key(tables: dict[str, DataFrame], references) -> DataFrame:
+    """Check ``references`` over one kind of key: rows and distinct non-null keys that match no parent row.
 
-    Child rows are first counted per key (partial aggregation before the
-    shuffle), so the join and the final counts see one row per distinct key and
-    no distinct-count expansion is needed.
+    Each column involved is read once. Its rows are counted per key, all columns side by side in one grouping,
+    so every check is read off the same counts without a join.
     """
-    keys = parent.select(F.col(parent_col).alias("__parent")).where(F.col("__parent").isNotNull()).distinct()
+    columns = sorted({r[:2] for r in references} | {r[2:] for r in references})
+    keys = _union([tables[t].select(F.col(c).alias("key"), F.lit(i).alias("place")) for i, (t, c) in enumerate(columns)])
     per_key = (
-        child.select(F.col(child_col).alias("__key"))
-        .where(F.col("__key").isNotNull())
-        .groupBy("__key")
-        .agg(F.count(F.lit(1)).alias("__rows"))
+        keys.where(F.col("key").isNotNull())
+        .groupBy("key")
+        .agg(*[F.count_if(F.col("place") == i).alias(f"rows_{i}") for i in range(len(columns))])
     )
-    j = per_key.join(keys, per_key["__key"] == keys["__parent"], "left")
-    orphan = F.col("__parent").isNull()
-    return j.agg(
-        F.coalesce(F.sum("__rows"), F.lit(0)).alias("rows_checked"),
-        F.coalesce(F.sum(F.when(orphan, F.col("__rows"))), F.lit(0)).alias("orphan_rows"),
-        F.count_if(orphan).alias("orphan_keys"),
-    ).select(F.lit(label[0]).alias("child"), F.lit(label[1]).alias("parent"), "*")
+    rows = {column: F.col(f"rows_{i}") for i, column in enumerate(columns)}
+    totals, checks = [], []
+    for i, reference in enumerate(references):
+        child, orphan = rows[reference[:2]], rows[reference[2:]] == 0
+        totals += [
+            F.coalesce(F.sum(child), F.lit(0)).alias(f"checked_{i}"),
+            F.coalesce(F.sum(F.when(orphan, child)), F.lit(0)).alias(f"orphans_{i}"),
+            F.count_if(orphan & (child > 0)).alias(f"keys_{i}"),
+        ]
+        checks.append(
+            F.struct(
+                F.lit(".".join(reference[:2])).alias("child"),
+                F.lit(".".join(reference[2:])).alias("parent"),
+                F.col(f"checked_{i}").alias("rows_checked"),
+                F.col(f"orphans_{i}").alias("orphan_rows"),
+                F.col(f"keys_{i}").alias("orphan_keys"),
+            )
+        )
+    return per_key.agg(*totals).select(F.inline(F.array(*checks)))
 
 
 def orphans(tables: dict[str, DataFrame], references=REFERENCES) -> DataFrame:
     """One row per reference check: rows checked, orphan rows and distinct orphan keys."""
-    return _union(
-        [
-            orphan_check(tables[ct], cc, tables[pt], pc, (f"{ct}.{cc}", f"{pt}.{pc}"))
-            for ct, cc, pt, pc in references
-        ]
-    )
+    kinds = dict.fromkeys(parent_col for *_, parent_col in references)
+    return _union([orphans_by_key(tables, [r for r in references if r[3] == kind]) for kind in kinds])
 
 
 def key_duplicates(tables: dict[str, DataFrame], keys=DIMENSION_KEYS) -> DataFrame:
@@ -137,8 +144,7 @@ def profile(table_name: str, df: DataFrame, lg_k: int = PROFILE_LG_K) -> DataFra
     partial results are one small sketch per column and task, whatever the
     table's width or size. Distinct values are estimated with Spark's
     DataSketches HLL sketches over the value hashes (exact text for strings;
-    collisions are negligible at 64 bits); they merge across tasks and were about
-    three times faster here than HyperLogLog++ at equal precision.
+    collisions are negligible at 64 bits), which merge across tasks.
     """
     cells = F.explode(
         F.array(
@@ -189,8 +195,7 @@ def schema_conformance_check(spark: SparkSession, raw_dir: str) -> DataFrame:
     raw = landing(spark, raw_dir)
     delivered = {}
     for t in RAW_TABLES:
-        df = raw.spark.read.parquet(raw.path(t)) if raw.fmt == "parquet" else raw.read(t)
-        delivered[t] = [(f.name, f.dataType.simpleString()) for f in df.schema.fields]
+        delivered[t] = [(f.name, f.dataType.simpleString()) for f in raw.read_delivered(t).schema.fields]
     return spark.createDataFrame(
         conformance_findings(delivered),
         "table_name STRING, column_name STRING, issue STRING, expected_type STRING, found_type STRING",
@@ -200,7 +205,7 @@ def schema_conformance_check(spark: SparkSession, raw_dir: str) -> DataFrame:
 def column_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Rows, nulls and approximate distinct values for every column of every raw table."""
     raw = landing(spark, raw_dir)
-    return _union([profile(t, raw.spark.read.parquet(raw.path(t)) if raw.fmt == "parquet" else raw.read(t)) for t in RAW_TABLES])
+    return _union([profile(t, raw.read_delivered(t)) for t in RAW_TABLES])
 
 
 def phi_column_scrub(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -16,6 +16,9 @@ from pyspark.sql import types as T
 
 from rxcost.schemas import LANDING_SCHEMAS
 
+# Formats a table may have landed in; the first one found counts.
+FORMATS = ("parquet", "csv")
+
 
 class MissingInput(Exception):
     """A required input table or location does not exist."""
@@ -31,25 +34,27 @@ def bind_by_name(df: DataFrame, schema: T.StructType | None) -> DataFrame:
     """Cast the declared columns to their declared types, matching names, keeping column order.
 
     Undeclared columns pass through unchanged; declared columns that are absent
-    are left absent for the consuming job to report. A value that cannot be cast
-    fails the job (ANSI), except text times, which silver parses leniently.
+    are left absent for the consuming job to report. A text that is no valid date
+    or time becomes null; any other value that cannot be cast fails the job (ANSI).
     """
     if schema is None:
         return df
     declared = {f.name.lower(): f.dataType for f in schema.fields}
     out = []
     for name, dtype in df.dtypes:
-        target = declared.get(name.lower())
+        column, target = F.col(f"`{name}`"), declared.get(name.lower())
         if target is None or target.simpleString() == dtype:
-            out.append(F.col(f"`{name}`"))
+            out.append(column)
+        elif isinstance(target, (T.DateType, T.TimestampType)):
+            out.append(column.try_cast(target).alias(name))
         else:
-            out.append(F.col(f"`{name}`").cast(target).alias(name))
+            out.append(column.cast(target).alias(name))
     return df.select(*out)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read a headed CSV as text (an empty field is null) and cast declared columns by name."""
-    df = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    """Read a headed CSV (an empty field is null): declared columns cast by name, or all types inferred without a schema."""
+    df = spark.read.option("header", True).option("inferSchema", schema is None).csv(path)
     return bind_by_name(df, schema)
 
 
@@ -57,46 +62,63 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def with_origin(df: DataFrame) -> DataFrame:
-    """Add the delivered file of each row (``__file``, ``__modified``) and the row's place in it (``__row``)."""
+def with_origin(df: DataFrame, fmt: str = "parquet") -> DataFrame:
+    """Add the delivered file of each row (``__file``, ``__modified``) and a number that grows with its place there (``__row``).
+
+    Parquet files number their rows. In a CSV file the number is the offset of the row's block plus the row's
+    number within the task; a block never has more rows than bytes, so later blocks keep higher numbers.
+    """
+    if fmt == "parquet":
+        row = F.col("_metadata.row_index")
+    else:
+        row = F.col("_metadata.file_block_start") + F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
     return df.select(
         "*",
         F.col("_metadata.file_path").alias("__file"),
         F.col("_metadata.file_modification_time").alias("__modified"),
-        F.col("_metadata.row_index").alias("__row"),
+        row.alias("__row"),
     )
 
 
 class Landing:
-    """A raw landing location: ``<base>/<table>.<fmt>`` per table."""
+    """A raw landing location: ``<base>/<table>.parquet`` or ``<base>/<table>.csv`` per table; ``fmt`` admits only one."""
 
-    def __init__(self, spark: SparkSession, base: str, fmt: str = "parquet"):
-        if fmt not in ("parquet", "csv"):
+    def __init__(self, spark: SparkSession, base: str, fmt: str | None = None):
+        if fmt not in (None, *FORMATS):
             raise ValueError(f"unsupported landing format {fmt!r}")
         self.spark = spark
         self.base = base.rstrip("/")
-        self.fmt = fmt
+        self.formats = (fmt,) if fmt else FORMATS
+
+    def _open(self, table: str) -> tuple[DataFrame, str]:
+        """A table as it lies there (CSV columns as text) and its format; raises MissingInput if absent."""
+        for fmt in self.formats:
+            path = f"{self.base}/{table}.{fmt}"
+            try:
+                if fmt == "csv" and table in LANDING_SCHEMAS:
+                    return self.spark.read.option("header", True).csv(path), fmt
+                return read_csv(self.spark, path) if fmt == "csv" else read_parquet(self.spark, path), fmt
+            except AnalysisException as exc:
+                if not is_path_not_found(exc):
+                    raise
+                missing = exc
+        raise MissingInput(f"raw table {table!r} not found at {self.base}/{table}.{' or .'.join(self.formats)}") from missing
 
     def path(self, table: str) -> str:
-        return f"{self.base}/{table}.{self.fmt}"
+        return f"{self.base}/{table}.{self._open(table)[1]}"
 
     def read(self, table: str) -> DataFrame:
         """Read a raw table, bound by name to its landing schema; raises MissingInput if absent."""
-        schema = LANDING_SCHEMAS.get(table)
-        try:
-            if self.fmt == "csv":
-                return read_csv(self.spark, self.path(table), schema)
-            return bind_by_name(read_parquet(self.spark, self.path(table)), schema)
-        except AnalysisException as exc:
-            if is_path_not_found(exc):
-                raise MissingInput(f"raw table {table!r} not found at {self.path(table)}") from exc
-            raise
+        return bind_by_name(self._open(table)[0], LANDING_SCHEMAS.get(table))
+
+    def read_delivered(self, table: str) -> DataFrame:
+        """Like ``read``, but Parquet columns keep the types they were delivered with."""
+        df, fmt = self._open(table)
+        return df if fmt == "parquet" else bind_by_name(df, LANDING_SCHEMAS.get(table))
 
     def read_with_origin(self, table: str) -> DataFrame:
         """Like ``read``, plus the file each row was delivered in and its place there."""
-        if self.fmt != "parquet":
-            raise ValueError("row places are read from Parquet files")
-        return bind_by_name(with_origin(read_parquet(self.spark, self.path(table))), LANDING_SCHEMAS.get(table))
+        return bind_by_name(with_origin(*self._open(table)), LANDING_SCHEMAS.get(table))
 
     def version(self, table: str) -> str:
         """Tells deliveries of a table landed as one file apart; empty for a folder, whose files only add up."""
@@ -110,24 +132,21 @@ class Landing:
         """Read a raw table as a stream of arriving files, in arrival order, under its landing schema.
 
         A table landed as a directory streams that directory's files; a table
-        landed as one file streams its folder filtered to that file name.
+        landed as one file streams its folder filtered to that file name. CSV files
+        must share one header; a file with another one fails the stream.
         """
-        reader = self.spark.readStream.format(self.fmt).schema(self._file_schema(table))
-        if self.fmt == "csv":
-            reader = reader.option("header", True)
+        df, fmt = self._open(table)
+        reader = self.spark.readStream.format(fmt).schema(df.schema)
+        if fmt == "csv":
+            reader = reader.option("header", True).option("enforceSchema", False)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        path = self.path(table)
+        path = f"{self.base}/{table}.{fmt}"
         if not self._is_dir(path):
             reader = reader.option("pathGlobFilter", path.rsplit("/", 1)[-1])
             path = self.base
         return bind_by_name(reader.load(path), LANDING_SCHEMAS.get(table))
 
-    def _file_schema(self, table: str) -> T.StructType:
-        if self.fmt == "csv":
-            return T.StructType([T.StructField(f.name, T.StringType(), True) for f in LANDING_SCHEMAS[table].fields])
-        return read_parquet(self.spark, self.path(table)).schema
-
     def _listing(self, path: str) -> DataFrame:
         """File paths under ``path`` (the path itself for a single file), listed by Spark's file index."""
         return self.spark.read.format("binaryFile").load(path).select("path")

@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from rxcost.functions import drop_phi_columns, parse_iso_utc
 from rxcost.operators.enrich import NoSharedKey, detect_join_key, left_join_suffixed
 from rxcost.plans import gold
+from rxcost.plans.incremental import quote_incremental_upsert
 from rxcost.plans.silver import MissingColumns, price_quote_silver, rtpb_request_silver
-from rxcost.sources.bronze import ingest_available, ingest_bronze, read_with_fallback
+from rxcost.schemas import RAW_TABLES
+from rxcost.sources.bronze import bronze_ingest, ingest_available, ingest_bronze, read_with_fallback
 from rxcost.sources.landing import Landing, MissingInput
 from rxcost.sources.store import PathStore
 from tests.fixtures import d, table
@@ -161,6 +163,26 @@ def test_csv_bound_by_name_keeps_leading_zeros(spark):
     assert dict(df.dtypes)["drug_sk"] == "bigint"
 
 
+def test_csv_folder_feeds_jobs_like_parquet(spark, small_dir):
+    base = tempfile.mkdtemp(prefix="landing-", dir="/tmp")
+    for name in RAW_TABLES:
+        spark.read.parquet(f"{small_dir}/{name}.parquet").write.csv(
+            f"{base}/{name}.csv", header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
+        )
+    rows = {r.table_name: r.row_count for r in bronze_ingest(spark, base).collect()}
+    assert rows == {t: spark.read.parquet(f"{small_dir}/{t}.parquet").count() for t in RAW_TABLES}
+    for job in (gold.gold_avg_oop_by_plan_type, quote_incremental_upsert):
+        assert sorted(map(str, job(spark, base).collect())) == sorted(map(str, job(spark, small_dir).collect()))
+
+
+def test_csv_bad_time_is_null_and_undeclared_types_are_inferred(spark):
+    lines = ["c1,2024-01-02T03:04:05Z", "c2,not a time"]  # the second time is made up to be invalid
+    base = _csv_landing(spark, {"fact_claim": ("claim_id,fill_date_utc", lines), "notes": ("n,x", ["1,2.5"])})
+    times = {r.claim_id: r.fill_date_utc for r in Landing(spark, base).read("fact_claim").collect()}
+    assert times["c1"] is not None and times["c2"] is None
+    assert Landing(spark, base).read("notes").dtypes == [("n", "int"), ("x", "double")]
+
+
 def test_bronze_missing_table_fails_and_available_skips(spark):
     base = _csv_landing(spark, {"dim_plan": ("plan_sk,plan_id", ["1,P1"])})
     store = PathStore(spark, tempfile.mkdtemp(prefix="store-", dir="/tmp"))
