@@ -5,9 +5,11 @@ from __future__ import annotations
 from rxcost.plans import (
     audit,
     claims,
+    fills,
     formulary,
     gold,
     incremental,
+    members,
     models,
     prior_auth,
     quality,
@@ -94,6 +96,12 @@ JOBS = {
     "quote_stream_kpis": streaming.quote_stream_kpis,
     "audit_stream_ingest": streaming.audit_stream_ingest,
     "audit_error_rate_windows": streaming.audit_error_rate_windows,
+    "fill_price_vs_quote": fills.fill_price_vs_quote,
+    "prescription_journey": fills.prescription_journey,
+    "medication_adherence": fills.medication_adherence,
+    "member_join_report": members.member_join_report,
+    "deidentified_release": members.deidentified_release,
+    "quote_price_change_alerts": quotes.quote_price_change_alerts,
     "oop_price_model": models.oop_price_model,
     "pa_outcome_model": models.pa_outcome_model,
 }

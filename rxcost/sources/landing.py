@@ -10,7 +10,7 @@ leading zeros.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,6 +19,9 @@ from rxcost.schemas import LANDING_SCHEMAS
 # Formats a table may have landed in; the first one found counts.
 FORMATS = ("parquet", "csv")
 
+# Types that columns of an undeclared CSV may get, in the order in which they are tried.
+INFERRED_TYPES = ("int", "bigint", "double", "date", "timestamp", "boolean", "string")
+
 
 class MissingInput(Exception):
     """A required input table or location does not exist."""
@@ -52,10 +55,53 @@ def bind_by_name(df: DataFrame, schema: T.StructType | None) -> DataFrame:
     return df.select(*out)
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read a headed CSV (an empty field is null): declared columns cast by name, or all types inferred without a schema."""
-    df = spark.read.option("header", True).option("inferSchema", schema is None).csv(path)
-    return bind_by_name(df, schema)
+def _kind(text: Column) -> Column:
+    """Position in ``INFERRED_TYPES`` of the first type that a non-empty text fits; null for null and empty text."""
+    whole = text.rlike(r"^[+-]?\d+\z")
+    fits = {
+        "int": whole & text.try_cast("int").isNotNull(),
+        "bigint": whole & text.try_cast("bigint").isNotNull(),
+        "double": text.rlike(r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"),
+        "date": text.rlike(r"^\d{4}-\d{2}-\d{2}\z") & text.try_cast("date").isNotNull(),
+        "timestamp": text.rlike(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?Z\z") & text.try_cast("timestamp").isNotNull(),
+        "boolean": F.lower(text).isin("true", "false"),
+        "string": F.lit(True),
+    }
+    found = F.when(text == "", None)
+    for name, fit in fits.items():
+        found = found.when(fit, INFERRED_TYPES.index(name))
+    return F.when(text.isNotNull(), found)
+
+
+def with_inferred_types(df: DataFrame) -> DataFrame:
+    """Cast text columns to the first type of ``INFERRED_TYPES`` that every non-empty value fits, in one pass over the rows.
+
+    Digits are a number even with leading zeros. Dates are yyyy-MM-dd and times ISO-8601 in UTC, nothing else.
+    A column without values stays text.
+    """
+    kinds = [(F.min(k), F.max(k)) for k in (_kind(F.col(f"`{c}`")) for c in df.columns)]
+    found = df.agg(*[F.struct(*k).alias(f"c{i}") for i, k in enumerate(kinds)]).first()
+    out = []
+    for name, (low, high) in zip(df.columns, found):
+        mixed = high is None or (low != high and high > INFERRED_TYPES.index("double"))
+        column = F.col(f"`{name}`")
+        out.append(column if mixed else column.try_cast(INFERRED_TYPES[high]).alias(name))
+    return df.select(*out)
+
+
+def read_csv(
+    spark: SparkSession, path: str, schema: T.StructType | None = None, line_breaks: bool = False
+) -> DataFrame:
+    """Read a headed CSV (an empty field is null): declared columns cast by name, or all types inferred without a schema.
+
+    With ``line_breaks`` quoted text may hold line breaks, and a quote inside it is doubled; each file is then
+    read by one task, so large tables should come in many files.
+    """
+    reader = spark.read.option("header", True)
+    if line_breaks:
+        reader = reader.option("multiLine", True).option("lineSep", "\n").option("escape", '"')
+    df = reader.csv(path)
+    return with_inferred_types(df) if schema is None else bind_by_name(df, schema)
 
 
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
