@@ -7,7 +7,6 @@ whole-stage code generation; nothing is evaluated in Python per row.
 from rxcost.functions.columns import (
     ISO_UTC_PATTERN,
     MissingColumnsError,
-    cheaper_generic,
     conform,
     drop_phi_columns,
     high_cost_flag,
@@ -17,18 +16,15 @@ from rxcost.functions.columns import (
     phi_columns,
     plan_type_flag,
     rate,
-    with_generic_flag,
     with_high_cost_flag,
     with_plan_flags,
     with_savings,
-    with_switch_flag,
     yn_flag,
 )
 
 __all__ = [
     "ISO_UTC_PATTERN",
     "MissingColumnsError",
-    "cheaper_generic",
     "conform",
     "drop_phi_columns",
     "high_cost_flag",
@@ -38,10 +34,8 @@ __all__ = [
     "phi_columns",
     "plan_type_flag",
     "rate",
-    "with_generic_flag",
     "with_high_cost_flag",
     "with_plan_flags",
     "with_savings",
-    "with_switch_flag",
     "yn_flag",
 ]

@@ -50,11 +50,6 @@ def is_generic_type(alt_type: str | Column) -> Column:
     return F.coalesce(F.lower(_col(alt_type)) == F.lit("generic"), F.lit(False))
 
 
-def cheaper_generic(alt_type: str | Column, alt_price: str | Column, price: str | Column) -> Column:
-    """True for a generic alternative priced strictly below a non-null quote; never null."""
-    return F.coalesce(is_generic_type(alt_type) & (_col(alt_price) < _col(price)), F.lit(False))
-
-
 def mean_double(c: str | Column) -> Column:
     """Mean of the non-null values as a double, null when there are none.
 
@@ -121,18 +116,3 @@ def with_high_cost_flag(quotes: DataFrame, threshold: int = HIGH_COST_THRESHOLD)
 def with_savings(pairs: DataFrame) -> DataFrame:
     """Add potential_savings = requested_price - alt_price_quote (negative or null allowed)."""
     return pairs.withColumn("potential_savings", F.col("requested_price") - F.col("alt_price_quote"))
-
-
-def with_generic_flag(pairs: DataFrame) -> DataFrame:
-    """Add is_generic_alt; false where alt_drug_type is null or the column is absent."""
-    flag = is_generic_type("alt_drug_type") if "alt_drug_type" in pairs.columns else F.lit(False)
-    return pairs.withColumn("is_generic_alt", flag)
-
-
-def with_switch_flag(pairs: DataFrame, price: str = "price_quote") -> DataFrame:
-    """Add is_cheaper_generic_switch: a generic priced strictly below a non-null quote; never null."""
-    generic = F.col("is_generic_alt") if "is_generic_alt" in pairs.columns else is_generic_type("alt_drug_type")
-    return pairs.withColumn(
-        "is_cheaper_generic_switch",
-        F.coalesce(generic & (F.col("alt_price_quote") < F.col(price)), F.lit(False)),
-    )

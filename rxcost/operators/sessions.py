@@ -2,9 +2,9 @@
 
 A plain window over each key puts all of a key's events in one task. Here the
 timeline is cut into fixed buckets (a UTC day by default): events are ordered
-only within (key, bucket), and the few facts that cross a bucket boundary (the
-previous bucket's last event and latest session start) come from a per-bucket
-summary, which has at most one row per key and day. The result is exact.
+only within (key, bucket), and the one fact that crosses a bucket boundary (the
+start of a session that goes on) comes from a per-bucket summary, which has at
+most one row per key and day. The result is exact.
 """
 
 from __future__ import annotations
@@ -31,27 +31,20 @@ def assign_sessions(
     gap = F.expr(f"INTERVAL {int(gap_seconds)} SECONDS")
     e = events.withColumn("__b", F.floor(F.unix_micros(F.col(ts)) / F.lit(bucket_seconds * 1_000_000)))
     in_bucket = Window.partitionBy(key, "__b").orderBy(F.col(ts))
-    over_buckets = Window.partitionBy(key).orderBy("__b")
-
-    # Last event of the previous non-empty bucket, for each bucket's first event.
-    ends = e.groupBy(key, "__b").agg(F.max(ts).alias("__bmax"))
-    ends = ends.withColumn("__prev_end", F.lag("__bmax").over(over_buckets)).drop("__bmax")
-    e = e.join(ends, [key, "__b"], "inner")
-    prev = F.coalesce(F.lag(F.col(ts)).over(in_bucket), F.col("__prev_end"))
-    e = e.withColumn("__is_start", prev.isNull() | (F.col(ts) > prev + gap))
-    e = e.withColumn(
-        "__local_start",
-        F.max(F.when(F.col("__is_start"), F.col(ts))).over(
-            in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        ),
-    )
+    prev = F.lag(F.col(ts)).over(in_bucket)
+    begins = F.when(prev.isNull() | (F.col(ts) > prev + gap), F.col(ts))
+    so_far = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    e = e.withColumn("__begins", begins).withColumn("__start", F.max("__begins").over(so_far))
 
-    # Latest session start in earlier buckets, for events continuing a session across a boundary.
-    starts = e.groupBy(key, "__b").agg(F.max(F.when(F.col("__is_start"), F.col(ts))).alias("__bstart"))
-    starts = starts.withColumn(
-        "__carry", F.max("__bstart").over(over_buckets.rowsBetween(Window.unboundedPreceding, -1))
-    ).drop("__bstart")
-    e = e.join(starts, [key, "__b"], "inner")
-    return e.withColumn(out, F.coalesce(F.col("__local_start"), F.col("__carry"))).drop(
-        "__b", "__prev_end", "__is_start", "__local_start", "__carry"
-    )
+    # A bucket's first session goes on from earlier buckets if it begins within the gap; its start is then the
+    # last one found before that was not itself carried over.
+    over_buckets = Window.partitionBy(key).orderBy("__b")
+    ends = e.groupBy(key, "__b").agg(F.min(ts).alias("__first"), F.max(ts).alias("__last"), F.max("__start").alias("__latest"))
+    carried = F.coalesce(F.col("__first") <= F.lag("__last").over(over_buckets) + gap, F.lit(False))
+    ends = ends.withColumn("__carried", carried)
+    known = F.when(~F.col("__carried") | (F.col("__latest") > F.col("__first")), F.col("__latest"))
+    earlier = over_buckets.rowsBetween(Window.unboundedPreceding, -1)
+    ends = ends.withColumn("__carry", F.last(known, ignorenulls=True).over(earlier)).where("__carried")
+    e = e.join(ends.select(key, "__b", "__first", "__carry"), [key, "__b"], "left")
+    start = F.when(F.col("__start") == F.col("__first"), F.col("__carry")).otherwise(F.col("__start"))
+    return e.withColumn(out, F.coalesce(start, F.col("__start"))).drop("__b", "__begins", "__start", "__first", "__carry")

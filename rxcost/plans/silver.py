@@ -11,10 +11,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxcost.functions import drop_phi_columns, high_cost_flag, parse_iso_utc, plan_type_flag
+from rxcost.functions import (
+    MissingColumnsError,
+    conform,
+    drop_phi_columns,
+    parse_iso_utc,
+    with_high_cost_flag,
+    with_plan_flags,
+)
 from rxcost.operators.dedup import drop_copies
 from rxcost.operators.enrich import detect_join_key, left_join_suffixed
-from rxcost.plans.common import landing, publish
+from rxcost.plans.common import landing, publish, store_for
 from rxcost.schemas import (
     ALTERNATIVE_SILVER_COLUMNS,
     PROVIDER_ID_COLUMN_NAMES,
@@ -22,14 +29,10 @@ from rxcost.schemas import (
 )
 
 
-class MissingColumns(Exception):
-    """An input lacks columns that a conformed table requires."""
-
-
 def require_columns(df: DataFrame, columns, what: str) -> None:
     missing = [c for c in columns if c not in df.columns]
     if missing:
-        raise MissingColumns(f"{what} lacks required columns {missing}; it has {df.columns}")
+        raise MissingColumnsError(f"{what} lacks required columns {missing}; it has {df.columns}")
 
 
 # --- quotes -----------------------------------------------------------------------------------
@@ -54,14 +57,14 @@ def price_quote_silver(quotes: DataFrame, plans: DataFrame, drugs: DataFrame) ->
     drug_cols = drugs.select(
         F.col("ndc").alias("__drug_ndc"), "drug_class", "therapeutic_area", "is_generic"
     )
-    joined = q.join(plan_cols, "plan_id", "left").join(
+    joined = with_high_cost_flag(with_plan_flags(q)).join(plan_cols, "plan_id", "left").join(
         drug_cols, q["drug_ndc"] == drug_cols["__drug_ndc"], "left"
     )
     return joined.select(
         "transaction_id",
         "patient_plan_type",
-        plan_type_flag("patient_plan_type", "Commercial").alias("is_commercial"),
-        plan_type_flag("patient_plan_type", "DoD").alias("is_dod"),
+        "is_commercial",
+        "is_dod",
         "plan_id",
         "metal_tier",
         F.col("drug_ndc").alias("ndc"),
@@ -76,7 +79,7 @@ def price_quote_silver(quotes: DataFrame, plans: DataFrame, drugs: DataFrame) ->
         "step_therapy_flag",
         "deductible_remaining",
         "oop_remaining",
-        high_cost_flag("price_quote").alias("high_cost_flag"),
+        "high_cost_flag",
         parse_iso_utc("response_timestamp_utc").alias("response_timestamp_utc"),
     )
 
@@ -84,8 +87,7 @@ def price_quote_silver(quotes: DataFrame, plans: DataFrame, drugs: DataFrame) ->
 def covered_alternative_silver(alts: DataFrame) -> DataFrame:
     """Conformed alternatives: the thirteen columns in order, every row kept, values as delivered."""
     a = drop_phi_columns(alts)
-    require_columns(a, ALTERNATIVE_SILVER_COLUMNS, "alternatives")
-    return a.select(*ALTERNATIVE_SILVER_COLUMNS)
+    return conform(a, ALTERNATIVE_SILVER_COLUMNS)
 
 
 def rtpb_request_silver(requests: DataFrame) -> DataFrame:
@@ -198,10 +200,17 @@ def quote_member_key(spark: SparkSession, raw_dir: str) -> tuple[str, str]:
     return detect_join_key(q.columns, m.columns)
 
 
+def _record_key(spark: SparkSession, raw_dir: str, table: str, key: str, level: str) -> None:
+    """Keep the detected member key of a silver table, and its level, beside the table."""
+    row = spark.createDataFrame([(key, level)], "join_key STRING, key_level STRING")
+    store_for(spark, raw_dir).write(row, "silver", f"{table}_join_key")
+
+
 def silver_price_member(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Build and replace silver ``price_silver`` (quotes at plan grain with member attributes)."""
+    """Build and replace silver ``price_silver`` (quotes at plan grain with member attributes) and ``price_silver_join_key``."""
     raw = landing(spark, raw_dir)
-    df, _key, _level = price_member_silver(raw.read("fact_price_quote"), raw.read("dim_member"))
+    df, key, level = price_member_silver(raw.read("fact_price_quote"), raw.read("dim_member"))
+    _record_key(spark, raw_dir, "price_silver", key, level)
     return publish(spark, raw_dir, df, "silver", "price_silver")
 
 
@@ -224,7 +233,8 @@ def silver_claim_member(spark: SparkSession, raw_dir: str) -> DataFrame:
 def silver_claims_with_members(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Build and replace silver ``claims_member_silver``: claims on their own key (member_sk)."""
     raw = landing(spark, raw_dir)
-    df, _key, _level = claims_with_members(raw.read("fact_claim"), raw.read("dim_member"))
+    df, key, level = claims_with_members(raw.read("fact_claim"), raw.read("dim_member"))
+    _record_key(spark, raw_dir, "claims_member_silver", key, level)
     return publish(spark, raw_dir, df, "silver", "claims_member_silver")
 
 

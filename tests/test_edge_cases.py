@@ -8,11 +8,11 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from rxcost.functions import drop_phi_columns, parse_iso_utc
+from rxcost.functions import MissingColumnsError, conform, drop_phi_columns, is_generic_type, parse_iso_utc
 from rxcost.operators.enrich import NoSharedKey, detect_join_key, left_join_suffixed
 from rxcost.plans import gold
 from rxcost.plans.incremental import quote_incremental_upsert
-from rxcost.plans.silver import MissingColumns, price_quote_silver, rtpb_request_silver
+from rxcost.plans.silver import price_quote_silver, rtpb_request_silver
 from rxcost.schemas import RAW_TABLES
 from rxcost.sources.bronze import bronze_ingest, ingest_available, ingest_bronze, read_with_fallback
 from rxcost.sources.landing import Landing, MissingInput
@@ -141,7 +141,7 @@ def test_salted_join_equals_plain_join(spark):
 
 def test_requests_in_quote_shape_report_missing_columns(spark):
     wrong = table(spark, "fact_price_quote", [q("a")])
-    with pytest.raises(MissingColumns) as err:
+    with pytest.raises(MissingColumnsError) as err:
         rtpb_request_silver(wrong)
     assert "ts_request_utc" in str(err.value)
 
@@ -229,13 +229,10 @@ def test_quotes_without_plan_columns(spark, dims):
 
 
 def test_dataframe_flag_helpers(spark):
-    from rxcost.functions import conform, with_generic_flag, with_switch_flag, MissingColumnsError
-
     pairs = spark.createDataFrame([(10.0, 5.0, "GENERIC"), (10.0, None, "generic"), (None, 1.0, "generic")],
                                   "price_quote DOUBLE, alt_price_quote DOUBLE, alt_drug_type STRING")
-    out = with_switch_flag(with_generic_flag(pairs)).collect()
-    assert [(r.is_generic_alt, r.is_cheaper_generic_switch) for r in out] == [(True, True), (True, False), (True, False)]
-    assert with_generic_flag(pairs.drop("alt_drug_type")).first().is_generic_alt is False
+    kinds = spark.createDataFrame([("GENERIC",), ("generic ",), (None,)], "kind STRING").select(is_generic_type("kind"))
+    assert [r[0] for r in kinds.collect()] == [True, False, False]
     assert conform(pairs, ["alt_drug_type", "price_quote"], {"price_quote": "p"}).columns == ["alt_drug_type", "p"]
     with pytest.raises(MissingColumnsError):
         conform(pairs, ["nope"])

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rxcost.operators.ranges import nearest_join
-from rxcost.plans import fills, members, quotes
+from rxcost.plans import fills, members, quotes, silver
 from rxcost.plans.common import landing, store_for
 from tests.compare import assert_same
 
@@ -71,3 +71,9 @@ def test_quarantine_stores_its_counts(spark, small_dir):
     counts = store_for(spark, small_dir).read("silver", "quote_quarantine_counts").first()
     assert counts.quarantined == failed
     assert counts.passed + failed == landing(spark, small_dir).read("fact_price_quote").count()
+
+
+def test_member_key_is_kept_beside_the_enriched_table(spark, small_dir):
+    silver.silver_claims_with_members(spark, small_dir)
+    found = store_for(spark, small_dir).read("silver", "claims_member_silver_join_key").first()
+    assert (found.join_key, found.key_level) == ("member_sk", "member")
