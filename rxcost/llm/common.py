@@ -44,3 +44,15 @@ def rows_of(docs: DataFrame, chosen: DataFrame, id_col: str, text_col: str) -> D
         .agg(F.min_by("row", F.xxhash64("row")).alias("row"))
         .select("row.*")
     )
+
+
+def with_counts(rows: DataFrame, counts: DataFrame, key: str, weight: str, common: int = 10_000) -> DataFrame:
+    """Join ``rows`` with ``counts`` (one row per key) so that no key is hot, however often it occurs.
+
+    ``weight`` tells how many rows hold a key. At most ``common`` keys can hold more than their ``common``-th part of all
+    rows; these are sent to every task, and only the others meet by a shuffle. Both tables are read twice.
+    """
+    total = counts.agg(F.sum(weight)).first()[0] or 0
+    frequent = F.broadcast(counts.where(F.col(weight) > total / common))
+    rest = rows.join(frequent.select(key), key, "left_anti").join(counts.where(F.col(weight) <= total / common), key)
+    return rows.join(frequent, key).unionByName(rest)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import heapq
 import os
+import re
 import zlib
 from collections.abc import Callable, Iterator
 from functools import lru_cache
@@ -21,6 +22,8 @@ END_ID = 0
 RANK_FILE = "byte_bpe_50k.tiktoken"
 # How the vocabulary splits text into groups before merging bytes.
 SPLIT_PATTERN = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
+# White space before a word, so long that the splitter's look-ahead would exhaust its stack.
+LONG_SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{4096,}")
 # Rows with one length are ranked in parts of about this many.
 RANK_ROWS = 50_000
 
@@ -31,14 +34,23 @@ PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 def encoder(rank_file: str) -> Callable[[str], list[int]]:
     """The text-to-ids function of a vocabulary, loaded once for each Python worker.
 
-    Strings of special tokens count as ordinary text.
+    Strings of special tokens count as ordinary text. A very long run of white space is cut before its last
+    character, where the vocabulary begins a new group anyway.
     """
     import tiktoken
 
     with open(rank_file, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
     name = os.path.basename(rank_file)
-    return tiktoken.Encoding(name, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    encode = tiktoken.Encoding(name, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+
+    def encode_any(text: str) -> list[int]:
+        cuts = [run.end() - 1 for run in LONG_SPACE.finditer(text) if run.end() < len(text)]
+        if not cuts:
+            return encode(text)
+        return [i for start, end in zip([0, *cuts], [*cuts, len(text)]) for i in encode(text[start:end])]
+
+    return encode_any
 
 
 def token_pieces(docs: DataFrame, rank_file: str, sequence_tokens: int = SEQUENCE_TOKENS) -> DataFrame:

@@ -25,6 +25,16 @@ def test_ids_equal_those_of_the_vocabulary_file():
         assert encode(text) == reference.encode(text, add_special_tokens=False).ids
 
 
+def test_long_runs_of_white_space():
+    encode, reference = encoder(os.path.join(FOLDER, RANK_FILE)), reference_tokenizer()
+    for space in (" ", "\n"):
+        text = f"a{space * 2_000_000}b"
+        assert encode(text) == reference.encode(text, add_special_tokens=False).ids
+    for size in (4095, 4096, 4097, 50_000):
+        text = f"x{' ' * size}y{chr(10) * size}"
+        assert encode(text) == reference.encode(text, add_special_tokens=False).ids
+
+
 def test_every_id_lies_in_one_piece_and_sequences_have_no_gaps(spark):
     rng = random.Random(3)
     texts = [" ".join(rng.choices(["the", "cat", "sat", "x9"], k=int(10 ** rng.uniform(0, 3.7)))) for _ in range(200)] + [None, ""]
