@@ -2,15 +2,16 @@
 
 Phrases are counted in counting quotient filters. The ids of a phrase's words, packed into one number, are permuted
 without loss, which spreads phrases evenly. The top bits (the quotient) name a bucket, the other bits (the
-remainder) are stored in full beside the count, sorted. Filters of several shards merge by adding up equal remainders,
-and every count is exact.
+remainder) are stored in full beside the count, sorted. Filters merge by adding up equal remainders, and every count
+is exact. With many shards they merge in rounds: each merges a bounded number of filters bucket by bucket, and cuts what
+comes out into finer buckets, so no merge ever holds more than about one shard's entries.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 import numpy as np
@@ -31,12 +32,14 @@ TOP = 2000
 # Signs and line ends that no phrase crosses.
 STOPS = b".,;:!?\n\x0b\x0c\r"
 # Words after which a task closes its shard; a document is never cut.
-SHARD_WORDS = 1 << 20
-# Entries that one bucket of merged filters holds, about.
-BUCKET_ENTRIES = 1 << 20
+SHARD_WORDS = 1 << 21
+# One merge joins about this many filters, two to this power; a filter is cut into as many buckets.
+MERGE_BITS = 9
 # Slots that tell which shorter phrases are frequent; bounds what every task receives (16 MB).
 SLOT_BITS = 27
 
+FILTERS = "shard long, quotient long, entries binary"
+
 _STOP = b"."
 _TO_STOP = bytes.maketrans(STOPS, _STOP * len(STOPS))
 _ROUNDS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93)
@@ -48,9 +51,9 @@ def split_words(text: bytes) -> list[bytes]:
 
 
 def encode_shards(texts: DataFrame) -> DataFrame:
-    """Texts (``lang``, ``text``) as numbers: one row per shard and language with its own vocabulary.
+    """Texts (``lang``, ``text``) as numbers: one row per shard with its own vocabulary.
 
-    ``ids`` holds 32-bit positions in ``words``, counted from 1; 0 ends a piece. ``counts`` belongs to ``words``.
+    ``ids`` holds 32-bit places in ``words``, counted from 1; 0 ends a piece. ``langs`` and ``counts`` belong to ``words``.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -58,24 +61,28 @@ def encode_shards(texts: DataFrame) -> DataFrame:
         vocabularies, runs = {}, defaultdict(list)
 
         def close() -> pa.RecordBatch:
-            rows = []
+            ids, langs, words = [], [], []
             for lang, vocabulary in vocabularies.items():
-                ids = np.concatenate(runs[lang])
-                counts = np.bincount(ids, minlength=len(vocabulary))[1:]
-                rows.append((task << 32 | number, lang, ids.tobytes(), list(vocabulary)[1:], counts))
+                run = np.concatenate(runs[lang])
+                run[run > 0] += len(words)
+                ids.append(run)
+                words += list(vocabulary)[1:]
+                langs += [lang] * (len(words) - len(langs))
+            ids = np.concatenate(ids)
+            counts = np.bincount(ids, minlength=len(words) + 1)[1:]
             vocabularies.clear()
             runs.clear()
-            return pa.RecordBatch.from_arrays(
-                [pa.array([r[i] for r in rows], t) for i, t in enumerate(types)], ["shard", "lang", "ids", "words", "counts"]
-            )
+            row = task << 32 | number, ids.tobytes(), langs, words, counts
+            return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row, types)], names)
 
-        types = pa.int64(), pa.string(), pa.binary(), pa.list_(pa.binary()), pa.list_(pa.int64())
+        names = ["shard", "ids", "langs", "words", "counts"]
+        types = pa.int64(), pa.binary(), pa.list_(pa.string()), pa.list_(pa.binary()), pa.list_(pa.int64())
         for batch in batches:
-            for lang, text in zip(batch["lang"].to_pylist(), batch["text"].cast(pa.binary()).to_pylist()):
+            for lang, text in zip(batch["lang"], batch["text"].cast(pa.binary())):
+                lang, words = lang.as_py(), split_words(text.as_py())
                 if lang not in vocabularies:
                     vocabulary = vocabularies[lang] = defaultdict(None, {_STOP: 0})
                     vocabulary.default_factory = vocabulary.__len__
-                words = split_words(text)
                 runs[lang].append(np.fromiter(map(vocabularies[lang].__getitem__, words), np.int32, len(words)))
                 filled += len(words)
                 if filled >= SHARD_WORDS:
@@ -84,7 +91,8 @@ def encode_shards(texts: DataFrame) -> DataFrame:
         if vocabularies:
             yield close()
 
-    return texts.mapInArrow(encode, "shard long, lang string, ids binary, words array<binary>, counts array<long>")
+    schema = "shard long, ids binary, langs array<string>, words array<binary>, counts array<long>"
+    return texts.mapInArrow(encode, schema)
 
 
 def numbered(rows: DataFrame) -> DataFrame:
@@ -104,9 +112,9 @@ def frequent_runs(shards: DataFrame, words: DataFrame, dictionary: DataFrame) ->
     """The shards' words as ids of ``dictionary``; 0 stands for everything between runs of frequent words."""
     renamed = (
         words.join(dictionary, ["lang", "word"])
-        .groupBy("shard", "lang")
+        .groupBy("shard")
         .agg(F.collect_list(F.struct("place", "id")).alias("renamed"))
-        .select("shard", "lang", F.col("renamed.place").alias("places"), F.col("renamed.id").alias("new"))
+        .select("shard", F.col("renamed.place").alias("places"), F.col("renamed.id").alias("new"))
     )
 
     def rename(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -120,9 +128,9 @@ def frequent_runs(shards: DataFrame, words: DataFrame, dictionary: DataFrame) ->
                 near = (run[1:-1] > 0) & ((run[:-2] > 0) | (run[2:] > 0))
                 ends = (run[1:-1] == 0) & (run[:-2] > 0)
                 out.append(run[1:-1][near | ends].tobytes())
-            yield pa.RecordBatch.from_arrays([pa.array(out, pa.binary())], ["ids"])
+            yield pa.RecordBatch.from_arrays([batch["shard"], pa.array(out, pa.binary())], ["shard", "ids"])
 
-    return shards.select("shard", "lang", "ids").join(renamed, ["shard", "lang"]).mapInArrow(rename, "ids binary")
+    return shards.select("shard", "ids").join(renamed, "shard").mapInArrow(rename, "shard long, ids binary")
 
 
 @dataclass(frozen=True)
@@ -130,7 +138,7 @@ class Layout:
     """How phrases become filter entries. A phrase is two halves of ``2 * word_bits`` bits, two words in each."""
 
     word_bits: int
-    quotient_bits: int
+    quotient_bits: int = MERGE_BITS
 
     @property
     def half(self) -> int:
@@ -139,7 +147,7 @@ class Layout:
     @property
     def widths(self) -> tuple[int, int, int]:
         """Bytes for the remainder of the left half, the right half and the count."""
-        return -(-(self.half - self.quotient_bits) // 8), -(-self.half // 8), 4
+        return -(-(self.half - self.quotient_bits) // 8), -(-self.half // 8), 5
 
     def _scramble(self, half: np.ndarray, factor: int) -> np.ndarray:
         return half * np.uint64(factor) >> np.uint64(64 - self.half)
@@ -180,6 +188,23 @@ class Layout:
         out[0] = out[0] | np.uint64(quotient << (self.half - self.quotient_bits))
         return out
 
+    def buckets(self, shard: int, left: np.ndarray, right: np.ndarray, counts: np.ndarray) -> dict[str, pa.Array]:
+        """Sorted entries as one row per bucket: ``shard``, ``quotient`` and ``entries``."""
+        quotients = left >> np.uint64(self.half - self.quotient_bits)
+        starts = np.flatnonzero(np.concatenate(([True], quotients[1:] != quotients[:-1])))[: len(left)]
+        offsets = (np.append(starts, len(left)) * sum(self.widths)).astype(np.int32)
+        packed = pa.py_buffer(self.pack(left, right, counts).tobytes())
+        return {
+            "shard": pa.array(np.full(len(starts), shard, np.int64)),
+            "quotient": pa.array(quotients[starts].astype(np.int64)),
+            "entries": pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets.tobytes()), packed]),
+        }
+
+    def merged(self, buckets: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The entries of several filters' buckets with one quotient, equal ones added up."""
+        entries = np.frombuffer(b"".join(buckets["entries"].to_pylist()), np.uint8).reshape(-1, sum(self.widths))
+        return add_up(*self.unpack(buckets["quotient"][0].as_py(), entries))
+
 
 def add_up(left: np.ndarray, right: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Sort entries and add the counts of equal ones."""
@@ -198,7 +223,7 @@ def phrase_filters(runs: DataFrame, size: int, layout: Layout, shorter: np.ndarr
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for ids in batch["ids"]:
+            for shard, ids in zip(batch["shard"], batch["ids"]):
                 run = np.frombuffer(ids.as_buffer(), np.int32)
                 if len(run) < size:
                     continue
@@ -210,40 +235,40 @@ def phrase_filters(runs: DataFrame, size: int, layout: Layout, shorter: np.ndarr
                     known = marked.value[slots >> 3] >> (slots & 7).astype(np.uint8) & 1 == 1
                     good &= known[:-1] & known[1:]
                 left, right = layout.permute(phrases[good])
-                left, right, counts = add_up(left, right, np.ones(len(left), np.uint64))
-                if not len(left):
-                    continue
-                quotients = left >> np.uint64(layout.half - layout.quotient_bits)
-                starts = np.flatnonzero(np.concatenate(([True], quotients[1:] != quotients[:-1])))
-                offsets = np.append(starts, len(left)) * sum(layout.widths)
-                entries = pa.py_buffer(layout.pack(left, right, counts).tobytes())
-                buckets = pa.Array.from_buffers(
-                    pa.binary(), len(starts), [None, pa.py_buffer(offsets.astype(np.int32).tobytes()), entries]
-                )
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(quotients[starts].astype(np.int64)), buckets], ["quotient", "entries"]
-                )
+                entries = add_up(left, right, np.ones(len(left), np.uint64))
+                yield pa.RecordBatch.from_pydict(layout.buckets(shard.as_py(), *entries))
 
-    return runs.mapInArrow(count, "quotient long, entries binary")
+    return runs.mapInArrow(count, FILTERS)
 
 
-def merge_filters(filters: DataFrame, size: int, layout: Layout, min_count: int) -> DataFrame:
-    """Merge the shards' filters bucket by bucket; return phrases with at least ``min_count`` occurrences."""
+def merge_filters(filters: DataFrame, shards: int, size: int, layout: Layout, min_count: int) -> DataFrame:
+    """Merge the filters of all shards; return phrases with at least ``min_count`` occurrences."""
+    while shards > 1 << MERGE_BITS:
+        shards = -(-shards >> MERGE_BITS)
+        filters, layout = _merge_some(filters, shards, layout)
 
     def merge(buckets: pa.Table) -> pa.Table:
-        entries = np.frombuffer(b"".join(buckets["entries"].to_pylist()), np.uint8).reshape(-1, sum(layout.widths))
-        left, right, counts = add_up(*layout.unpack(buckets["quotient"][0].as_py(), entries))
+        left, right, counts = layout.merged(buckets)
         frequent = counts >= min_count
         left, right = left[frequent], right[frequent]
         words = layout.restore(left, right)[:, :size]
         lists = pa.ListArray.from_arrays(pa.array(np.arange(len(words) + 1, dtype=np.int32) * size), pa.array(words.ravel()))
-        return pa.table(
-            {"phrase": lists, "f": counts[frequent].astype(np.int64), "slot": layout.slots(left)},
-        )
+        return pa.table({"phrase": lists, "f": counts[frequent].astype(np.int64), "slot": layout.slots(left)})
 
     return filters.groupBy("quotient").applyInArrow(merge, "phrase array<int>, f long, slot long")
 
 
+def _merge_some(filters: DataFrame, groups: int, layout: Layout) -> tuple[DataFrame, Layout]:
+    """One round: the filters of each group of shards become one filter, cut into finer buckets."""
+    finer = replace(layout, quotient_bits=layout.quotient_bits + MERGE_BITS)
+
+    def merge(buckets: pa.Table) -> pa.Table:
+        return pa.table(finer.buckets(buckets["shard"][0].as_py(), *layout.merged(buckets)))
+
+    grouped = filters.withColumn("shard", F.pmod(F.xxhash64("shard"), F.lit(groups)))
+    return grouped.groupBy("quotient", "shard").applyInArrow(merge, FILTERS), finer
+
+
 def occupied_slots(phrases: DataFrame) -> np.ndarray:
     """One bit per slot, set where a frequent phrase lies; at most ``2 ** SLOT_BITS`` bits reach the driver."""
     lanes = (
@@ -256,13 +281,13 @@ def occupied_slots(phrases: DataFrame) -> np.ndarray:
     return slots.astype("<i8").view(np.uint8)
 
 
-def frequent_phrases(runs: DataFrame, vocabulary: int, words: int, max_words: int, min_count: int) -> list[DataFrame]:
+def frequent_phrases(runs: DataFrame, vocabulary: int, max_words: int, min_count: int) -> list[DataFrame]:
     """Phrases of 2 to ``max_words`` words with at least ``min_count`` occurrences, one table per size."""
-    buckets = max(1, words // BUCKET_ENTRIES)
-    layout = Layout(max(16, int(vocabulary).bit_length()), min(buckets.bit_length() + 3, SLOT_BITS))
+    layout, shards = Layout(max(16, int(vocabulary).bit_length())), runs.count()
     found, shorter = [], None
     for size in range(2, max_words + 1):
-        phrases = keep(merge_filters(phrase_filters(runs, size, layout, shorter), size, layout, min_count))
+        filters = phrase_filters(runs, size, layout, shorter)
+        phrases = keep(merge_filters(filters, shards, size, layout, min_count))
         found.append(phrases.select("phrase", "f"))
         if size < max_words:
             shorter = occupied_slots(phrases)
@@ -323,15 +348,15 @@ def collocations(
         F.coalesce(F.col(text_col), F.lit("")).alias("text"),
     )
     shards = keep(encode_shards(texts))
-    words = shards.select("shard", "lang", F.posexplode(F.arrays_zip("words", "counts")).alias("place", "word")).select(
-        "shard", "lang", "place", F.col("word.words").cast("string").alias("word"), F.col("word.counts").alias("n")
+    entry = F.posexplode(F.arrays_zip("langs", "words", "counts")).alias("place", "w")
+    words = shards.select("shard", entry).select(
+        "shard", "place", F.col("w.langs").alias("lang"), F.col("w.words").cast("string").alias("word"), F.col("w.counts").alias("n")
     )
-    sizes = keep(shards.groupBy("lang").agg(F.sum(F.aggregate("counts", F.lit(0).cast("long"), lambda x, y: x + y)).alias("n")))
+    sizes = keep(words.groupBy("lang").agg(F.sum("n").alias("n")))
     frequent = keep(words.groupBy("lang", "word").agg(F.sum("n").alias("f")).where(F.col("f") >= min_count))
     dictionary = numbered(frequent)
     runs = keep(frequent_runs(shards, words, dictionary.select("lang", "word", "id")))
-    total = sizes.agg(F.sum("n")).first()[0] or 0
-    phrases = reduce(DataFrame.unionByName, frequent_phrases(runs, frequent.count(), total, max_words, min_count))
+    phrases = reduce(DataFrame.unionByName, frequent_phrases(runs, frequent.count(), max_words, min_count))
     counts = phrases.unionByName(dictionary.select(F.array("id").alias("phrase"), "f"))
     candidates = scored(phrases.join(covered(phrases, covered_percent), "phrase", "left_anti"), counts)
     spelled = (

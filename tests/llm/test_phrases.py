@@ -42,6 +42,7 @@ def brute_force(rows, min_count, top=2000):
 
 def test_equals_brute_force(spark, monkeypatch):
     monkeypatch.setattr(phrases, "SHARD_WORDS", 500)
+    monkeypatch.setattr(phrases, "MERGE_BITS", 3)  # several rounds of merging
     rng = random.Random(1)
     parts = ["New", "york", "city", "hall", "the", "é", " ", "of.", "a,b", "\x1c", "x\n", "\t", "Straße", "w!"]
     texts = [" ".join(rng.choices(parts, k=rng.randint(0, 60))) for _ in range(300)] + ["new york city hall is"] * 40
