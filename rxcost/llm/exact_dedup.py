@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxcost.llm.common import WHITE_SPACE, keep, read_table, rows_of, stamp
+from rxcost.llm.common import WHITE_SPACE, keep, maybe_among, read_table, rows_of, stamp
 
 
 def without_white_space(text: Column) -> Column:
@@ -32,8 +32,8 @@ def exact_duplicates(
     Of a group, the row with the longest original text stays, then the smallest
     id. Documents meet by a 128-bit content hash; inside groups of two or more,
     the smallest and largest text are compared byte by byte, and a group that
-    holds different texts is split by the texts themselves. Only texts that share
-    their hash travel for that; everything else moves hashes, lengths and ids.
+    holds different texts is split by the texts themselves. For that, each task first reduces
+    the texts that share a hash to two for each hash; everything else moves hashes, lengths and ids.
 
     Returns one row per input row: ``id``, ``stamp`` (tells rows with one id apart),
     ``keep_id``, ``group_size``, ``kept``, ``sha256`` (of the normalised text).
@@ -43,7 +43,7 @@ def exact_duplicates(
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     content = normalise(text)
-    texts = docs.select(content_hash(content).alias("hash"), content.alias("content"))
+    texts = docs.select(content_hash(content).alias("hash"), content.alias("content")).withColumn("key", F.xxhash64("hash"))
     rows = keep(
         docs.select(
             F.monotonically_increasing_id().alias("row"),
@@ -54,9 +54,10 @@ def exact_duplicates(
             F.sha2(content, 256).alias("sha256"),
         )
     )
-    shared = rows.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hash")
+    shared = rows.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(F.xxhash64("hash"))
     mixed = keep(
-        texts.join(shared, "hash", "left_semi")
+        maybe_among(texts, "key", shared)
+        .where("maybe")
         .groupBy("hash")
         .agg(F.min("content").alias("least"), F.max("content").alias("most"))
         .where("least < most")
@@ -95,8 +96,7 @@ def _split_by_text(rows, docs, mixed, id_col, text_col, normalise, content_hash)
 
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` that stay when of equal texts only one is kept; all columns as they were."""
-    kept = exact_duplicates(docs, id_col, text_col).where("kept")
-    return rows_of(docs, kept, id_col, text_col)
+    return rows_of(docs, exact_duplicates(docs, id_col, text_col), id_col, text_col)
 
 
 def exact_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -28,8 +28,8 @@ LEARNING_RATE = 20.0
 SEED = 5
 # Text hashed in one step by a Python worker, in bytes.
 STEP = 1 << 19
-# An accepted answer is at least this many times likelier than one picked blindly.
-BETTER_THAN_GUESS = 1.6
+# Slots, for each language, that mark the four-byte subwords seen in training.
+SEEN_BITS = 20
 
 
 def subword_buckets(data: np.ndarray, buckets: int = BUCKETS) -> np.ndarray:
@@ -43,6 +43,18 @@ def subword_buckets(data: np.ndarray, buckets: int = BUCKETS) -> np.ndarray:
     return out
 
 
+def long_subwords(text: bytes) -> np.ndarray:
+    """The slots of a text's longest subwords."""
+    return subword_buckets(np.frombuffer(text, np.uint8), 1 << SEEN_BITS)[-1, : 1 - max(SUBWORDS)]
+
+
+def scrambled(text: str, rng: np.random.Generator) -> str:
+    """The text in no language: its words keep their lengths, their letters are drawn anew from all of its letters."""
+    letters = np.array([c for c in text if c.isalpha()] or ["x"])
+    drawn = iter(rng.choice(letters, len(text)))
+    return "".join(next(drawn) if c.isalpha() else c for c in text)
+
+
 def as_bytes(text: str) -> bytes:
     """Lower-cased text with single spaces between and around its words, digits and ASCII signs left out."""
     return b" " + b" ".join(text.lower().encode("utf-8", "replace").translate(None, _SIGNS).split()) + b" "
@@ -53,13 +65,15 @@ _SIGNS = bytes(c for c in range(33, 127) if not chr(c).isalpha())
 
 @dataclass
 class LanguageModel:
-    """A fitted identifier. ``table`` holds every subword's share of the class scores."""
+    """A fitted identifier. ``table`` holds every subword's share of the class scores, ``seen`` one bit for each
+    language and slot of long subwords, ``least`` the share of them that a text in the language has at least."""
 
     languages: list[str]
     table: np.ndarray
     bias: np.ndarray
     temperature: float = 1.0
-    threshold: float = 0.0
+    seen: np.ndarray | None = None
+    least: np.ndarray | None = None
 
     def logits(self, texts: list[bytes]) -> np.ndarray:
         """Class scores of whole texts, hashed piece by piece."""
@@ -75,6 +89,17 @@ class LanguageModel:
     def probabilities(self, texts: list[bytes]) -> np.ndarray:
         return softmax(self.logits(texts) / self.temperature)
 
+    def familiar(self, text: bytes, language: int) -> float:
+        """The share of a text's long subwords that the language's training texts hold."""
+        known, total = 0, max(1, len(text) - max(SUBWORDS) + 1)
+        for at in range(0, len(text), STEP):
+            slots = long_subwords(text[at : at + STEP + max(SUBWORDS) - 1])
+            known += int((self.seen[language, slots >> 3] >> (slots & 7) & 1).sum())
+        return known / total
+
+    def accepts(self, text: bytes, language: int) -> bool:
+        return self.least is not None and self.familiar(text, language) >= self.least[language]
+
 
 def softmax(scores: np.ndarray) -> np.ndarray:
     raised = np.exp(scores - scores.max(axis=1, keepdims=True))
@@ -82,7 +107,7 @@ def softmax(scores: np.ndarray) -> np.ndarray:
 
 
 def fit(texts: list[str], languages: list[str], seed: int = SEED) -> LanguageModel:
-    """Train on snippets by stochastic gradient descent; a fifth is held back to calibrate the scores."""
+    """Train on snippets by stochastic gradient descent; a fifth is held back to calibrate scores and rejection."""
     names = sorted(set(languages))
     if not names:
         return LanguageModel([UNKNOWN], np.zeros((BUCKETS, 1)), np.zeros(1))
@@ -116,7 +141,8 @@ def fit(texts: list[str], languages: list[str], seed: int = SEED) -> LanguageMod
             embedding -= rate * (mean.T @ back)
             done += 1
     model = LanguageModel(names, (embedding @ classes).astype(np.float64), bias.astype(np.float64))
-    return calibrate(model, [as_bytes(texts[i]) for i in order[:held]], labels[:held])
+    mark_seen(model, [as_bytes(texts[i]) for i in order[held:]], labels[held:])
+    return calibrate(model, [texts[i] for i in order[:held]], labels[:held], rng)
 
 
 def _means(features: list[np.ndarray], rows: np.ndarray) -> np.ndarray:
@@ -125,19 +151,39 @@ def _means(features: list[np.ndarray], rows: np.ndarray) -> np.ndarray:
     )
 
 
-def calibrate(model: LanguageModel, texts: list[bytes], labels: np.ndarray) -> LanguageModel:
-    """Choose the temperature with the best likelihood on held-back snippets, so that scores are chances.
+def mark_seen(model: LanguageModel, texts: list[bytes], labels: np.ndarray) -> None:
+    model.seen = np.zeros((len(model.languages), 1 << (SEEN_BITS - 3)), np.uint8)
+    for text, language in zip(texts, labels):
+        slots = long_subwords(text)
+        np.bitwise_or.at(model.seen[language], slots >> 3, (1 << (slots & 7)).astype(np.uint8))
+
+
+def calibrate(model: LanguageModel, texts: list[str], labels: np.ndarray, rng: np.random.Generator) -> LanguageModel:
+    """Choose the temperature with the best likelihood on held-back snippets, so that scores are chances, and how
+    familiar a text must look to be accepted.
 
-    An answer is then rejected if its chance is hardly better than a guess. The threshold rests on the chance
-    alone: labels that are wrong in the data lower the scores but cannot raise the bar for clean texts.
+    For every language, held-back snippets of its own are compared with texts that don't belong to it: those of each other
+    language, as if it had been left out, and scrambled ones. The limit lies half way between its own texts and the most
+    similar foreign ones. Snippets are weighed by length, so wrong labels in the data move it little.
     """
-    model.threshold = min(0.5, BETTER_THAN_GUESS / len(model.languages))
-    if len(texts):
-        scores = model.logits(texts)
-        right = np.arange(len(labels)), labels
-        temperatures = np.geomspace(0.1, 10, 41)
-        losses = [-np.log(softmax(scores / t)[right] + 1e-12).mean() for t in temperatures]
-        model.temperature = float(temperatures[int(np.argmin(losses))])
+    model.least = np.zeros(len(model.languages))
+    if not len(texts):
+        return model
+    data = [as_bytes(t) for t in texts]
+    scores = model.logits(data)
+    right = np.arange(len(labels)), labels
+    temperatures = np.geomspace(0.1, 10, 41)
+    losses = [-np.log(softmax(scores / t)[right] + 1e-12).mean() for t in temperatures]
+    model.temperature = float(temperatures[int(np.argmin(losses))])
+    foreign = [as_bytes(scrambled(t, rng)) for t in texts]
+    sizes = np.array([len(t) for t in data], float)
+    for language in range(len(model.languages)):
+        shares = np.array([model.familiar(t, language) for t in data])
+        noise = np.array([model.familiar(t, language) for t in foreign])
+        groups = [(shares, labels == k) for k in range(len(model.languages))] + [(noise, labels == language)]
+        means = [np.average(v[rows], weights=sizes[rows]) if rows.any() else 0.0 for v, rows in groups]
+        own = means.pop(language)
+        model.least[language] = (own + min(own, max(means))) / 2
     return model
 
 
@@ -181,11 +227,12 @@ def identify(texts: str | Column, model: LanguageModel) -> Column:
         names = np.array(model.languages, dtype=object)
         for batch in batches:
             known = batch.notna().to_numpy()
-            best, score = np.full(len(batch), UNKNOWN, object), np.zeros(len(batch))
-            if known.any():
-                chances = np.vstack([model.probabilities([as_bytes(t)]) for t in batch[known]])
-                best[known], score[known] = names[chances.argmax(axis=1)], chances.max(axis=1)
-            accepted = known & (best != UNKNOWN) & (score >= model.threshold)
+            best, score, accepted = np.full(len(batch), UNKNOWN, object), np.zeros(len(batch)), np.zeros(len(batch), bool)
+            for i in np.flatnonzero(known):
+                text = as_bytes(batch.iat[i])
+                chances = model.probabilities([text])[0]
+                top = int(chances.argmax())
+                best[i], score[i], accepted[i] = names[top], chances[top], model.accepts(text, top)
             yield pd.DataFrame({"language": best, "score": score, "accepted": accepted})
 
     return predict(F.when(text.rlike(r"\p{L}"), text))

@@ -15,6 +15,8 @@ WEIGHTS = (1, 2, 3)
 MAX_REPEATS = 3
 BLOCK_WORDS = 16
 SHARD_DOCS = 4096
+# Sources that may be spread over all shards; so many can hold more than their part of the documents at most.
+SPREAD_SOURCES = 10_000
 SEED = 17
 
 
@@ -95,8 +97,8 @@ def mix_sources(
 ) -> DataFrame:
     """How much of every document a mix of sources by weight takes.
 
-    Documents are dealt to shards of about ``shard_docs`` by a hash of their id. In a shard, each source's
-    documents form a line in seeded order, cut into equal blocks of about ``block_words`` words. Every
+    Documents are dealt to shards of about ``shard_docs`` by a hash of their id, those of a small source all to one
+    shard, so that it is rounded once. In a shard, each source's documents form a line in seeded order, cut into equal blocks of about ``block_words`` words. Every
     line claims blocks in proportion to its source's target, gets an integer quota by apportionment, and
     fills it with whole passes over the line and then a run of neighbouring blocks at a seeded place. A
     run keeps documents whole except where it begins and ends. Every size is an integer and every
@@ -107,14 +109,17 @@ def mix_sources(
     words taken and the place of the first). Null sources are a source of their own, last in order.
     Documents without words are taken zero times. No rows in, no rows out.
     """
-    shards = max(1, -(-docs.count() // shard_docs))
     name = F.coalesce(F.concat(F.lit("="), F.col(source_col).cast("string")), F.lit(""))
-    placed = docs.withColumns(
-        {
-            "mix_line": name,
-            "mix_shard": F.pmod(F.xxhash64(F.lit(seed), F.col(id_col)), F.lit(shards)),
-            "mix_place": F.xxhash64(F.lit(seed + 1), F.col(id_col)),
-        }
+    counts = keep(docs.groupBy(name.alias("mix_line")).agg(F.count(F.lit(1)).alias("n")))
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    shards = max(1, -(-total // shard_docs))
+    large = counts.where(F.col("n") > max(shard_docs, total // SPREAD_SOURCES)).select("mix_line", F.lit(True).alias("mix_large"))
+    by = F.when(F.col("mix_large"), F.xxhash64(F.lit(seed), F.col(id_col))).otherwise(F.xxhash64(F.lit(seed), "mix_line"))
+    placed = (
+        docs.withColumn("mix_line", name)
+        .join(F.broadcast(large), "mix_line", "left")
+        .withColumns({"mix_shard": F.pmod(by, F.lit(shards)), "mix_place": F.xxhash64(F.lit(seed + 1), F.col(id_col))})
+        .drop("mix_large")
     )
     lines = keep(
         placed.groupBy(F.col("mix_shard").alias("shard"), F.col("mix_line").alias("line")).agg(

@@ -217,8 +217,7 @@ def near_duplicates(
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` that stay when one document of each near-duplicate group is kept; all columns as they were."""
-    kept = near_duplicates(docs, id_col, text_col).where("kept").select("id", "stamp")
-    return rows_of(docs, kept, id_col, text_col)
+    return rows_of(docs, near_duplicates(docs, id_col, text_col), id_col, text_col)
 
 
 def near_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,6 +1,8 @@
-import os
+import base64
+import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from rxcost.llm.common import read_table
 from rxcost.llm.language import (
@@ -17,6 +19,22 @@ def test_held_out_accuracy(spark, sf_dir):
     assert np.mean([r["accepted"] for r in rows]) > 0.99
 
 
+def test_texts_of_no_learned_language_are_rejected(spark, sf_dir):
+    docs = read_table(spark, sf_dir, "documents").where(for_learning("doc_id"))
+    rng = random.Random(8)
+    noise = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz    ", k=k)) for k in (80, 300, 3000) for _ in range(40)]
+    noise += ["Kaikki ihmiset syntyvät vapaina ja tasavertaisina arvoltaan ja oikeuksiltaan.", "Όλοι οι άνθρωποι γεννιούνται ελεύθεροι"]
+    noise += [base64.b64encode(rng.randbytes(400)).decode()]
+    model = fit_language_model(docs)
+    found = documents(spark, noise).select(identify("text", model)["accepted"].alias("a")).collect()
+    assert np.mean([r["a"] for r in found]) < 0.05
+    for left_out in ("de", "es"):
+        model = fit_language_model(docs.where(F.col("lang") != left_out))
+        rows = docs.select("lang", identify("text", model)["accepted"].alias("a")).where("lang IS NOT NULL").collect()
+        assert np.mean([r["a"] for r in rows if r["lang"] == left_out]) < 0.05
+        assert np.mean([r["a"] for r in rows if r["lang"] != left_out]) > 0.99
+
+
 def test_long_texts_count_in_full():
     data = np.frombuffer(b"abcdefgh" * 10, np.uint8)
     whole, part = subword_buckets(data), subword_buckets(data[:40])

@@ -88,3 +88,14 @@ def test_tables_without_words(spark):
     assert mixed_documents(documents(spark, [])).count() == 0
     docs = documents(spark, [None, ""], sources=["a", None]).withColumn("size", count_words("text"))
     assert [r["mix_taken"] for r in mix_sources(docs).collect()] == [0, 0]
+
+
+def test_small_sources_meet_their_targets_within_a_block(spark):
+    sizes = [(i, f"s{i % 2000:04}", 5 + i * 7919 % 30) for i in range(20_000)]
+    docs = spark.createDataFrame(sizes, "doc_id long, source string, size long")
+    taken, target = {}, {}
+    for r in mix_sources(docs).collect():
+        taken[r["source"]] = taken.get(r["source"], 0) + r["mix_taken"]
+        target[r["source"]] = r["mix_target"]
+    assert len(target) == 2000 and max(abs(taken[s] - target[s]) for s in target) <= 16
+    assert sum(taken.values()) == pytest.approx(sum(target.values()), rel=0.01)
