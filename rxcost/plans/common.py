@@ -12,10 +12,14 @@ class Skipped(Exception):
     """A job's input lacks what it needs; the refresh reports the table as skipped."""
 
 
+# Session setting: false where no text in CSV landings holds a line break, so that Spark may split large files.
+LINE_BREAKS_CONF = "rxcost.csv.line_breaks"
+
+
 def landing(spark: SparkSession, raw_dir: str) -> Landing:
     """The raw landing at ``raw_dir``, with the session pinned to UTC."""
     use_utc(spark)
-    return Landing(spark, raw_dir)
+    return Landing(spark, raw_dir, line_breaks=spark.conf.get(LINE_BREAKS_CONF, "true").lower() != "false")
 
 
 def store_for(spark: SparkSession, raw_dir: str) -> PathStore:

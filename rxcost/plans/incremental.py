@@ -2,7 +2,9 @@
 
 Each run takes the files that no commit covers yet, writes their rows as one change set
 (``changes/batch=N``) and then records the files in a commit log (``commits/batch=N``). The keyed target is
-the latest delivery per transaction over all committed change sets.
+the latest delivery per transaction: the one in the newest file, then the last row there. It is kept as a snapshot;
+later change sets are merged into the last snapshot, so older ones are not read again. Old snapshots and change sets
+stay until the operator of the store removes them.
 
 * A file is known by its path and modification time, so a rewritten file is a new delivery.
 * A run that stops before its commit leaves the files uncommitted; the next run takes them again and
@@ -24,8 +26,9 @@ from rxcost.schemas import QUOTE_RAW_COLUMNS
 from rxcost.sources.store import ensure_checkpoint_dir
 
 # Version of the change-set and commit-log layout; a new layout starts a fresh folder.
-LAYOUT_VERSION = 2
-ORIGIN = ("__file", "__modified", "__row")
+LAYOUT_VERSION = 3
+# Where a row was delivered, the later delivery last in order.
+ORIGIN = ("__modified", "__file", "__row")
 COMMIT_SCHEMA = "__file STRING, __modified TIMESTAMP, batch INT"
 
 TARGET_SCHEMA = (
@@ -43,11 +46,10 @@ def conform_quotes(quotes: DataFrame) -> DataFrame:
 
 
 def latest_per_key(changes: DataFrame, key: str = "transaction_id") -> DataFrame:
-    """The last delivery of each non-null key: highest batch, then file name, then place in the file."""
+    """The last delivery of each non-null key, with its origin: newest file, then file name, then place in the file."""
     values = [c for c in QUOTE_RAW_COLUMNS if c != key]
-    best = changes.where(F.col(key).isNotNull()).groupBy(key)
-    best = best.agg(F.max(F.struct("batch", *ORIGIN, *values)).alias("__r"))
-    return best.select(*[F.col(c if c == key else f"__r.{c}").alias(c) for c in QUOTE_RAW_COLUMNS])
+    best = changes.where(F.col(key).isNotNull()).groupBy(key).agg(F.max(F.struct(*ORIGIN, *values)).alias("__r"))
+    return best.select(*[F.col(c if c == key else f"__r.{c}").alias(c) for c in (*QUOTE_RAW_COLUMNS, *ORIGIN)])
 
 
 def committed_files(spark: SparkSession, base: str) -> DataFrame:
@@ -84,18 +86,27 @@ def upsert_quotes(
     return compact(spark, base)
 
 
+def snapshots(spark: SparkSession, base: str) -> list[int]:
+    """The batches up to which snapshots exist, the last one first."""
+    try:
+        found = spark.read.parquet(f"{base}/snapshots").select("upto").distinct().collect()
+    except AnalysisException:
+        return []
+    return sorted((row.upto for row in found), reverse=True)
+
+
 def compact(spark: SparkSession, base: str) -> DataFrame:
-    """The latest delivery per key over the committed change sets, kept as a snapshot named by the last batch."""
+    """The keyed target after all committed batches: the last snapshot with the change sets since then merged in."""
     last = committed_files(spark, base).agg(F.max("batch")).first()[0]
     if last is None:
         return spark.createDataFrame([], TARGET_SCHEMA)
-    target = f"{base}/snapshots/upto={last}"
-    try:
-        return spark.read.parquet(target)
-    except AnalysisException:
-        changes = spark.read.parquet(f"{base}/changes").where(F.col("batch") <= last)
-        latest_per_key(changes).write.mode("overwrite").parquet(target)
-        return spark.read.parquet(target)
+    before = next(iter(snapshots(spark, base)), 0)
+    if before < last:
+        changes = spark.read.parquet(*[f"{base}/changes/batch={b}" for b in range(before + 1, last + 1)])
+        if before:
+            changes = changes.unionByName(spark.read.parquet(f"{base}/snapshots/upto={before}"))
+        latest_per_key(changes).write.mode("overwrite").parquet(f"{base}/snapshots/upto={last}")
+    return spark.read.parquet(f"{base}/snapshots/upto={last}").select(*QUOTE_RAW_COLUMNS)
 
 
 def quote_incremental_upsert(spark: SparkSession, raw_dir: str, batch_files: int | None = None) -> DataFrame:

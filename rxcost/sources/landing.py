@@ -89,18 +89,20 @@ def with_inferred_types(df: DataFrame) -> DataFrame:
     return df.select(*out)
 
 
-def read_csv(
-    spark: SparkSession, path: str, schema: T.StructType | None = None, line_breaks: bool = False
-) -> DataFrame:
-    """Read a headed CSV (an empty field is null): declared columns cast by name, or all types inferred without a schema.
+def csv_options(line_breaks: bool = True) -> dict[str, object]:
+    """How CSV files are written: a header, text in quotes where needed, a quote inside it doubled.
 
-    With ``line_breaks`` quoted text may hold line breaks, and a quote inside it is doubled; each file is then
-    read by one task, so large tables should come in many files.
+    With ``line_breaks`` quoted text may hold line breaks; each file is then read by one task, so large tables
+    should come in many files.
     """
-    reader = spark.read.option("header", True)
-    if line_breaks:
-        reader = reader.option("multiLine", True).option("lineSep", "\n").option("escape", '"')
-    df = reader.csv(path)
+    return {"header": True, "escape": '"', "multiLine": line_breaks}
+
+
+def read_csv(
+    spark: SparkSession, path: str, schema: T.StructType | None = None, line_breaks: bool = True
+) -> DataFrame:
+    """Read a headed CSV (an empty field is null): declared columns cast by name, or all types inferred without a schema."""
+    df = spark.read.options(**csv_options(line_breaks)).csv(path)
     return with_inferred_types(df) if schema is None else bind_by_name(df, schema)
 
 
@@ -127,23 +129,29 @@ def with_origin(df: DataFrame, fmt: str = "parquet") -> DataFrame:
 
 
 class Landing:
-    """A raw landing location: ``<base>/<table>.parquet`` or ``<base>/<table>.csv`` per table; ``fmt`` admits only one."""
+    """A raw landing location: ``<base>/<table>.parquet`` or ``<base>/<table>.csv`` per table; ``fmt`` admits only one.
+
+    ``line_breaks`` tells whether text in CSV files may hold line breaks; without, Spark splits large files.
+    """
 
-    def __init__(self, spark: SparkSession, base: str, fmt: str | None = None):
+    def __init__(self, spark: SparkSession, base: str, fmt: str | None = None, line_breaks: bool = True):
         if fmt not in (None, *FORMATS):
             raise ValueError(f"unsupported landing format {fmt!r}")
         self.spark = spark
         self.base = base.rstrip("/")
         self.formats = (fmt,) if fmt else FORMATS
+        self.line_breaks = line_breaks
 
     def _open(self, table: str) -> tuple[DataFrame, str]:
         """A table as it lies there (CSV columns as text) and its format; raises MissingInput if absent."""
         for fmt in self.formats:
             path = f"{self.base}/{table}.{fmt}"
             try:
-                if fmt == "csv" and table in LANDING_SCHEMAS:
-                    return self.spark.read.option("header", True).csv(path), fmt
-                return read_csv(self.spark, path) if fmt == "csv" else read_parquet(self.spark, path), fmt
+                if fmt == "parquet":
+                    return read_parquet(self.spark, path), fmt
+                if table in LANDING_SCHEMAS:
+                    return self.spark.read.options(**csv_options(self.line_breaks)).csv(path), fmt
+                return read_csv(self.spark, path, line_breaks=self.line_breaks), fmt
             except AnalysisException as exc:
                 if not is_path_not_found(exc):
                     raise
@@ -184,7 +192,7 @@ class Landing:
         df, fmt = self._open(table)
         reader = self.spark.readStream.format(fmt).schema(df.schema)
         if fmt == "csv":
-            reader = reader.option("header", True).option("enforceSchema", False)
+            reader = reader.options(**csv_options(self.line_breaks), enforceSchema=False)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
         path = f"{self.base}/{table}.{fmt}"
