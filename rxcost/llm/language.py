@@ -30,6 +30,7 @@ SEED = 5
 STEP = 1 << 19
 # Slots, for each language, that mark the four-byte subwords seen in training.
 SEEN_BITS = 20
+ABOVE_NOISE = 0.65
 
 
 def subword_buckets(data: np.ndarray, buckets: int = BUCKETS) -> np.ndarray:
@@ -164,7 +165,8 @@ def calibrate(model: LanguageModel, texts: list[str], labels: np.ndarray, rng: n
 
     For every language, held-back snippets of its own are compared with texts that don't belong to it: those of each other
     language, as if it had been left out, and scrambled ones. The limit lies half way between its own texts and the most
-    similar foreign ones. Snippets are weighed by length, so wrong labels in the data move it little.
+    similar foreign ones, but at most ``ABOVE_NOISE`` of the way from scrambled texts to its own: documents that mix
+    languages make foreign texts look familiar, and must not raise the bar for clean ones.
     """
     model.least = np.zeros(len(model.languages))
     if not len(texts):
@@ -182,8 +184,8 @@ def calibrate(model: LanguageModel, texts: list[str], labels: np.ndarray, rng: n
         noise = np.array([model.familiar(t, language) for t in foreign])
         groups = [(shares, labels == k) for k in range(len(model.languages))] + [(noise, labels == language)]
         means = [np.average(v[rows], weights=sizes[rows]) if rows.any() else 0.0 for v, rows in groups]
-        own = means.pop(language)
-        model.least[language] = (own + min(own, max(means))) / 2
+        own, scramble = means.pop(language), means[-1]
+        model.least[language] = min((own + max(means)) / 2, scramble + ABOVE_NOISE * (own - scramble))
     return model
 
 
