@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
@@ -14,9 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxcost.llm.common import read_table
-from rxcost.llm.page_samples import CONTENT, MARK, REGIONS, labelled_pages
+from rxcost.llm.page_samples import CONTENT, CUES, MARK, REGIONS, labelled_pages
 
 TRAINING_PAGES = 900
+# Share of the training pages whose regions have neither telling names nor telling elements.
+NAMELESS = 0.3
 SEED = 3
 STEPS = 150
 RATE = 0.15
@@ -43,6 +46,19 @@ ENDED_BY = {
 }
 # Elements that keep what they hold from ending elements outside them.
 WALLS = frozenset("table ul ol dl body article section div".split())
+# For a beginning element, the open ones that it ends; any block ends a paragraph.
+ENDS = {tag: {"p"} | {was for was, by in ENDED_BY.items() if tag in by} for tag in set().union(*ENDED_BY.values())}
+# Elements that hold one piece of text or a list of them; all others, such as div, hold a region of the page.
+PIECES = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd td th tr tbody thead tfoot caption table ul ol dl blockquote pre figure figcaption hr".split())
+# Elements that say something about the text in them.
+TELLING = PIECES | frozenset(
+    "body main article section div nav header footer aside form fieldset label button details summary menu dialog address legend".split()
+)
+# Features that tell what kind of region a text lies in; where none is present, its place has to.
+KINDS = frozenset(["region", "content", *(f"in {tag}" for tag in "article main nav header footer aside form".split())])
+CUE_WORDS = frozenset(re.findall(r"\w{5,}", CUES))
+# Blocks longer than this many characters are not searched for words that are typical of menus, notices and footers.
+SHORT = 240
 
 # Known names with the features they stand for.
 HINTS = {name: {f"name {name}", "content"} for name in CONTENT.split()} | {
@@ -53,7 +69,8 @@ HINTS = {name: {f"name {name}", "content"} for name in CONTENT.split()} | {
 @lru_cache(maxsize=50_000)
 def named_hints(names: str) -> frozenset[str]:
     """Features of the names in an element's class, id and role; long ones count inside longer words too."""
-    words = re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", names).lower())
+    # Letters between digits come from generated names such as x0ad9.
+    words = re.findall(r"(?<![a-z0-9])([a-z]+)\d*(?![a-z0-9])", re.sub(r"([a-z])([A-Z])", r"\1 \2", names).lower())
     found = set()
     for hint, features in HINTS.items():
         if any(w == hint or len(hint) > 4 and (w.startswith(hint) or w.endswith(hint)) for w in words):
@@ -65,6 +82,7 @@ def named_hints(names: str) -> frozenset[str]:
 class Element:
     tag: str
     features: frozenset[str]
+    region: int = 0
     silent: bool = False
     main: bool = False
 
@@ -76,31 +94,48 @@ class Block:
     text: str
     around: frozenset[str]
     linked: int
+    region: int
     main: bool
+    place: tuple[str, ...] = ()
 
 
 @dataclass
 class BlockReader(HTMLParser):
-    """Cuts a page into leaf blocks in page order, closing what authors leave open."""
+    """Cuts a page into leaf blocks in page order, closing what authors leave open.
+
+    The depths of open elements are kept by tag, so a page takes time in proportion to its length, however deep it is.
+    """
 
     blocks: list[Block] = field(default_factory=list)
 
     def __post_init__(self):
         super().__init__(convert_charrefs=True)
         self.open = [Element("", frozenset())]
+        self.depths: dict[str, list[int]] = defaultdict(list)
+        self.holders = [0]  # depths of the open elements that are not inline
+        self.regions = [0]  # the region around each region; the page is the first
         self.pieces: list[str] = []
-        self.linked = self.links = 0
+        self.linked = 0
 
     def end_block(self) -> None:
         if self.pieces:
             text = " ".join("".join(self.pieces).split())
             if text:
-                holder = next(e for e in reversed(self.open) if e.tag not in INLINE)
-                self.blocks.append(Block(text, holder.features, self.linked, holder.main))
+                holder = self.open[self.holders[-1]]
+                self.blocks.append(Block(text, holder.features, self.linked, holder.region, holder.main))
             self.pieces, self.linked = [], 0
 
+    def begin(self, element: Element) -> None:
+        self.depths[element.tag].append(len(self.open))
+        if element.tag not in INLINE:
+            self.holders.append(len(self.open))
+        self.open.append(element)
+
     def close_to(self, depth: int) -> None:
-        self.links -= sum(e.tag == "a" for e in self.open[depth:])
+        for element in self.open[depth:]:
+            self.depths[element.tag].pop()
+            if element.tag not in INLINE:
+                self.holders.pop()
         del self.open[depth:]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -108,29 +143,31 @@ class BlockReader(HTMLParser):
             self.pieces.append(" ")
         if tag not in INLINE:
             self.end_block()
-            self._end_implied(tag)
+            self._end_implied(ENDS.get(tag, {"p"}))
         if tag in VOID:
             return
         around = self.open[-1]
         if tag in INLINE:
-            self.links += tag == "a"
-            self.open.append(Element(tag, around.features, around.silent, around.main))
+            self.begin(Element(tag, around.features, around.region, around.silent, around.main))
             return
         given = dict(attrs)
         names = " ".join(given[k] for k in ("class", "id", "role") if given.get(k))
-        features = around.features | {f"in {tag}"} | (named_hints(names) if names else frozenset())
+        features = named_hints(names) if names else frozenset()
+        if tag in TELLING:
+            features |= {f"in {tag}"}
         if "hidden" in given:
             features |= {"hidden"}
-        self.open.append(Element(tag, features, around.silent or tag in SILENT, around.main or MARK in given))
-
-    def _end_implied(self, tag: str) -> None:
-        for depth in range(len(self.open) - 1, 0, -1):
-            was = self.open[depth].tag
-            if was == "p" or tag in ENDED_BY.get(was, ()):
-                self.close_to(depth)
-                return
-            if was in WALLS:
-                return
+        features = around.features if features <= around.features else around.features | features
+        region = around.region
+        if tag not in PIECES:
+            self.regions.append(region)
+            region = len(self.regions) - 1
+        self.begin(Element(tag, features, region, around.silent or tag in SILENT, around.main or MARK in given))
+
+    def _end_implied(self, ends: set[str]) -> None:
+        ended = max((self.depths[t][-1] for t in ends if self.depths[t]), default=0)
+        if ended and all(not self.depths[t] or self.depths[t][-1] < ended for t in WALLS):
+            self.close_to(ended)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -138,17 +175,14 @@ class BlockReader(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
             self.end_block()
-        for depth in range(len(self.open) - 1, 0, -1):
-            if self.open[depth].tag == tag:
-                self.close_to(depth)
-                return
-            if tag in INLINE and self.open[depth].tag not in INLINE:
-                return
+        depths = self.depths.get(tag)
+        if depths and (tag not in INLINE or depths[-1] > self.holders[-1]):
+            self.close_to(depths[-1])
 
     def handle_data(self, data: str) -> None:
         if not self.open[-1].silent:
             self.pieces.append(data)
-            if self.links:
+            if self.depths["a"]:
                 self.linked += len(data)
 
 
@@ -157,16 +191,61 @@ def leaf_blocks(html: str) -> list[Block]:
     reader.feed(html)
     reader.close()
     reader.end_block()
+    place_blocks(reader.blocks, reader.regions)
     return reader.blocks
 
 
+def place_blocks(blocks: list[Block], around: list[int]) -> None:
+    """Tell for each block without a telling name around it how it lies to the region with most of the page's text.
+
+    ``around`` has the region around each region. One that holds a single block counts as part of the region around it.
+    """
+    held = [0] * len(around)
+    for block in blocks:
+        held[block.region] += 1
+    for region in range(len(around) - 1, 0, -1):
+        held[around[region]] += held[region]
+    part_of = list(range(len(around)))
+    for region in range(1, len(around)):
+        if held[region] < 2:
+            part_of[region] = part_of[around[region]]
+    text, linked = defaultdict(int), defaultdict(int)
+    for block in blocks:
+        text[part_of[block.region]] += len(block.text)
+        linked[part_of[block.region]] += min(block.linked, len(block.text))
+    if not blocks:
+        return
+    prose = {region: size - linked[region] for region, size in text.items()}
+    total, largest = sum(prose.values()) or 1, max(prose, key=prose.get)
+    inside = [i for i, block in enumerate(blocks) if part_of[block.region] == largest]
+    titled = {part_of[block.region] for block in blocks if "in h1" in block.around}
+    for i, block in enumerate(blocks):
+        if KINDS & block.around:
+            continue
+        region = part_of[block.region]
+        where = "before" if i < inside[0] else "after" if i > inside[-1] else "beside" if region != largest else "in"
+        said = block.text.lower() if len(block.text) <= SHORT else ""
+        cues = len(CUE_WORDS.intersection(re.findall(r"\w+", said))) + ("(c)" in said)
+        block.place = (
+            f"{min(2, cues)} cues",
+            f"{where} most text",
+            f"region with {min(3, 5 * prose[region] // total)} fifths",
+            f"region of {min(3, 4 * linked[region] // text[region])} quarters links",
+            "with title" if region in titled else "without title",
+            f"{where} {'alone' if region != block.region else 'among others'}",
+        )
+
+
 def text_features(block: Block) -> tuple[str, ...]:
+    """What the text itself shows. It weighs differently where no telling name is around it."""
     words = block.text.count(" ") + 1
+    alone = " unnamed" if block.place else ""
     return (
-        f"words {min(7, words.bit_length())}",
-        f"linked {min(3, 4 * block.linked // len(block.text))}",
-        "sentence" if block.text[-1] in ".!?:…。\"”" else "no sentence",
-        "rights" if "©" in block.text else "no rights",
+        *block.place,
+        f"words {min(7, words.bit_length())}{alone}",
+        f"linked {min(3, 4 * block.linked // len(block.text))}{alone}",
+        ("sentence" if block.text[-1] in ".!?:…。\"”" else "no sentence") + alone,
+        ("rights" if "©" in block.text else "no rights") + alone,
     )
 
 
@@ -261,7 +340,7 @@ def _expected(scores: np.ndarray, here: np.ndarray, follows: np.ndarray, begins:
 
 @lru_cache(maxsize=1)
 def default_model() -> ExtractionModel:
-    return train(labelled_pages(TRAINING_PAGES, SEED))
+    return train(labelled_pages(TRAINING_PAGES, SEED, NAMELESS))
 
 
 def main_text(html: str | None, model: ExtractionModel) -> str:

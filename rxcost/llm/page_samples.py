@@ -8,6 +8,7 @@ and punctuation carry over to real pages.
 from __future__ import annotations
 
 import random
+import re
 
 MARK = "data-main"
 
@@ -28,6 +29,14 @@ CONTENT = "article content post entry story main text body page blog news"
 # Names that say nothing about what an element holds.
 NEUTRAL = "inner wrapper container row col block section box area list item group left right top first last clearfix"
 
+# What such regions say in short texts, parted by bars.
+CUES = (
+    "subscribe to our newsletter|join our mailing list|this site uses cookies|accept all cookies|manage your consent|"
+    "all rights reserved|copyright|privacy policy|terms of use|imprint|contact us|about us|sitemap|powered by|"
+    "sign up|log in|login|register|forgot password|search|submit|advertisement|sponsored|buy now|limited offer|shop|"
+    "related articles|most popular|trending|recommended|read more|latest news|leave a comment|reply|share this|follow us|print"
+)
+
 _TAGS = {
     "menu": ["nav", "nav", "div", "ul"],
     "header": ["header", "header", "div"],
@@ -49,6 +58,13 @@ def _prose(rng: random.Random, longest: int = 6) -> str:
     return " ".join(_words(rng, rng.randint(1, 18)) + rng.choice("....!?") for _ in range(rng.randint(1, longest)))
 
 
+def _said(rng: random.Random, text: str) -> str:
+    """The text, or in its place or before it what regions around an article often say."""
+    kind = rng.random()
+    cue = rng.choice(CUES.split("|")).capitalize()
+    return text if kind < 0.5 else f"{cue} {_words(rng, 2).lower()}" if kind < 0.75 else f"{cue}. {text}"
+
+
 def _name(rng: random.Random, words: str, neutral: float = 0.4) -> str:
     name = [rng.choice(words.split())]
     if rng.random() < neutral:
@@ -61,13 +77,14 @@ def _region(rng: random.Random, kind: str) -> str:
     attribute = rng.choice(["class", "class", "id"])
     own = tag in ("nav", "header", "footer", "aside", "form") and rng.random() < 0.6
     named = "" if own else f' {attribute}="{_name(rng, REGIONS[kind])}"'
-    links = "".join(f'<li><a href="/{i}">{_words(rng, rng.randint(1, 5))}</a></li>' for i in range(rng.randint(2, 7)))
+    links = "".join(f'<li><a href="/{i}">{_said(rng, _words(rng, rng.randint(1, 5)))}</a></li>' for i in range(rng.randint(2, 7)))
     if tag == "p":
-        return f"<p{named}>{_prose(rng)}</p>"
+        return f"<p{named}>{_said(rng, _prose(rng))}</p>"
     if tag == "ul":
         return f"<ul{named}>{links}</ul>"
     if kind == "menu":
-        return f"<{tag}{named}>{rng.choice(['<ul>%s</ul>', '%s'])  % links}</{tag}>"
+        bare = re.sub("</?li>", rng.choice(["", " "]), links)
+        return f"<{tag}{named}>{rng.choice([f'<ul>{links}</ul>', links, bare])}</{tag}>"
     if kind == "comments":
         inner = rng.choice(["p", "div", "article", "li"])
         said = "".join(
@@ -81,9 +98,10 @@ def _region(rng: random.Random, kind: str) -> str:
             f"<{tag}{named}><label>{_words(rng, 2)}</label><input name=q>"
             f"{rng.choice(['', '<p>%s</p>' % _prose(rng)])}<button>{_words(rng, 1)}</button></{tag}>"
         )
-    parts = [f"<p>{_prose(rng)}</p>", _prose(rng), f"<ul>{links}</ul>", f"<h3>{_words(rng, 3)}</h3><p>{_prose(rng)}</p>"]
+    parts = [f"<p>{_said(rng, _prose(rng))}</p>", _said(rng, _prose(rng)), f"<ul>{links}</ul>", f"<h3>{_words(rng, 3)}</h3><p>{_prose(rng)}</p>"]
     if kind == "footer":
-        parts += [f"&copy; {_words(rng, 2)} &middot; {_prose(rng, 2)}"] * 3
+        mark = rng.choice(["&copy;", "&copy;", "(c) 2020", "Copyright"])
+        parts += [f"{mark} {_words(rng, 2)} &middot; {_prose(rng, 2)}", f"{mark} {_words(rng, 2)}"] * 2
     if kind == "header":
         parts += [f"<h1>{_words(rng, 3)}</h1><p>{_words(rng, 5)}</p>", f"<a href=/>{_words(rng, 2)}</a>"]
     return f"<{tag}{named}>{''.join(rng.sample(parts, rng.randint(1, 2)))}</{tag}>"
@@ -132,19 +150,31 @@ def labelled_page(rng: random.Random) -> str:
         if rng.random() < 0.2:
             at = len(blocks) if kind in ("comments", "footer") else rng.randint(1, len(blocks))
             blocks.insert(at, _region(rng, kind))
+    if rng.random() < 0.1 and len(blocks) > 4:
+        half = len(blocks) // 2
+        blocks = ["<section>", *blocks[:half], "</section><section>", *blocks[half:], "</section>"]
     inside = "".join(blocks)
     shape = rng.random()
-    if shape < 0.45:
+    if shape < 0.4:
         inside = f"<article>{inside}</article>"
-    elif shape < 0.65:
+    elif shape < 0.55:
         inside = f"<{(t := rng.choice(['main', 'main', 'section']))}>{inside}</{t}>"
-    elif shape < 0.9:
+    elif shape < 0.75:
         inside = f'<div {rng.choice(["class", "id"])}="{_name(rng, CONTENT)}">{inside}</div>'
     if rng.random() < 0.3:
         inside = f'<div class="{_name(rng, NEUTRAL)}">{inside}{after.pop(0) if after else ""}</div>'
     return f"<html><head><title>{_words(rng, 4)}</title></head><body>{''.join(before)}{inside}{''.join(after)}</body></html>"
 
 
-def labelled_pages(count: int, seed: int) -> list[str]:
+def without_names(page: str, rng: random.Random) -> str:
+    """The page with meaningless class names and plain ``div`` elements, as style tools write it."""
+    page = re.sub(r'<p( (?:class|id)="[^"]*")>([^<]*)</p>', r"<div\1>\2</div>", page)
+    plain = re.sub(r"<(/?)(nav|header|footer|aside|article|main|section)\b", r"<\1div", page)
+    return re.sub(r'(class|id)="[^"]*"', lambda _: f'class="x{rng.randrange(16**5):05x}"', plain)
+
+
+def labelled_pages(count: int, seed: int, nameless: float = 0.0) -> list[str]:
+    """Made-up pages, a share of them without telling names."""
     rng = random.Random(seed)
-    return [labelled_page(rng) for _ in range(count)]
+    pages = [labelled_page(rng) for _ in range(count)]
+    return [without_names(page, rng) if rng.random() < nameless else page for page in pages]
