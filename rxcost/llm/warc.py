@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import math
 import struct
 import uuid
 from collections.abc import Iterator
@@ -22,6 +23,8 @@ from rxcost.sources.store import shared_dir
 FRAME_BYTES = 1 << 20
 # Compressed bytes after which a task begins another bundle.
 BUNDLE_BYTES = 1 << 30
+# Uncompressed bytes that one task reads back.
+READ_BYTES = 1 << 24
 LEVEL = 3
 # Payloads shorter than this are stored again instead of being referred to.
 MIN_REVISIT_BYTES = 0
@@ -204,10 +207,13 @@ def write_archives(
 def read_archives(index: DataFrame) -> DataFrame:
     """Read the indexed records back, each frame once, and check every stored payload against its digest.
 
+    The number of reading tasks follows the size of the records, not that of the much smaller index.
     Returns ``record``, ``payload_bytes`` and ``payload_digest`` (of the full payload, for revisits as their headers
     state them), ``record_type`` and ``refers_to`` (a record's URI, or null).
     """
-    frames = index.groupBy("bundle", "frame").agg(F.collect_list(F.struct("offset", "length")).alias("places"))
+    size = index.agg(F.sum("length")).first()[0] or 0
+    spread = index.repartition(max(1, math.ceil(size / READ_BYTES)), "bundle", "frame")
+    frames = spread.groupBy("bundle", "frame").agg(F.collect_list(F.struct("offset", "length")).alias("places"))
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
