@@ -5,12 +5,15 @@ from __future__ import annotations
 from rxcost.plans import (
     audit,
     claims,
+    confidence,
     fills,
     formulary,
     gold,
     incremental,
+    layout,
     members,
     models,
+    periods,
     prior_auth,
     quality,
     quotes,
@@ -102,6 +105,9 @@ JOBS = {
     "member_join_report": members.member_join_report,
     "deidentified_release": members.deidentified_release,
     "quote_price_change_alerts": quotes.quote_price_change_alerts,
+    "period_kpis": periods.period_kpis,
+    "plan_rate_confidence": confidence.plan_rate_confidence,
+    "quote_lookup_layout": layout.quote_lookup_layout,
     "oop_price_model": models.oop_price_model,
     "pa_outcome_model": models.pa_outcome_model,
 }

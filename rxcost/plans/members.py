@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import hashlib
+import hmac
 import secrets
 from functools import reduce
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,13 +55,18 @@ def join_report(name: str, fact: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def member_token(member: Column, secret: str) -> Column:
-    """HMAC-SHA-256 of the member's key under ``secret``, as lower-case hexadecimal text; null stays null."""
+    """HMAC-SHA-256 of the member's key under ``secret``, as lower-case hexadecimal text; null stays null.
+
+    Computed in a Python function that holds the secret: a built-in expression would show it in the query plan, which
+    Spark writes to its event log.
+    """
     key = secret.encode()
-    if len(key) > 64:
-        raise ValueError("the secret has more than 64 bytes")
-    inner, outer = (F.lit(bytearray(b ^ pad for b in key.ljust(64, b"\0"))) for pad in (0x36, 0x5C))
-    digest = F.unhex(F.sha2(F.concat(inner, member.cast("string").cast("binary")), 256))
-    return F.sha2(F.concat(outer, digest), 256)
+
+    @F.pandas_udf("string")
+    def token(members: pd.Series) -> pd.Series:
+        return members.map(lambda m: hmac.new(key, m.encode(), hashlib.sha256).hexdigest(), na_action="ignore")
+
+    return token(member.cast("string"))
 
 
 def released(df: DataFrame, secret: str) -> DataFrame:

@@ -66,6 +66,16 @@ def test_release_has_one_token_per_member_and_no_identifiers(spark, small_dir):
     assert got.count() == len(tokens)
 
 
+def test_secret_stays_out_of_the_plan(spark, small_dir):
+    secret = "made up for this test"
+    rows = members.released(landing(spark, small_dir).read("dim_member"), secret)
+    plan = rows._jdf.queryExecution().toString()
+    for pad in (0, 0x36, 0x5C):
+        key = bytes(b ^ pad for b in secret.encode())
+        assert key.hex() not in plan.lower() and key.decode("latin-1") not in plan
+        assert " ".join(f"{b:02x}" for b in key) not in plan.lower()
+
+
 def test_quarantine_stores_its_counts(spark, small_dir):
     failed = quotes.quote_quarantine(spark, small_dir).count()
     counts = store_for(spark, small_dir).read("silver", "quote_quarantine_counts").first()
