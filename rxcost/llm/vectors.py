@@ -10,6 +10,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rxcost.llm.common import keep, read_table
 from rxcost.operators.components import connected_components
@@ -25,7 +26,6 @@ BLOCK = 512
 PAIRS = 1 << 16
 SEED = 11
 
-MEMBERS = "node long, code binary, factors array<float>, band int, key long"
 LINKS = "node long, links long, root long"
 
 
@@ -72,34 +72,34 @@ def slack(factors: np.ndarray, size: int, min_cosine: float) -> np.ndarray:
     return CONFIDENCE * spread * math.sqrt(1 - min_cosine**2) + 1e-5
 
 
-def compare(group: pd.DataFrame, band: int, across: bool, bits: int, shape: tuple[int, int], min_cosine: float):
-    """Links among the vectors of one block, or between two blocks, of a bucket.
+def compare(rows: pd.DataFrame, group: np.ndarray, bits: int, shape: tuple[int, int], min_cosine: float) -> pd.DataFrame:
+    """Links within each group of ``rows``; a group is one block, or two different blocks, of a bucket.
 
-    Pairs that already met in an earlier band are left to it, so every link counts once. Yields per vector the
-    rows it links to and the smallest node it is connected with here.
+    One product estimates every pair of rows, so many small buckets cost as much as a single large one. Pairs that
+    already met in an earlier band are left to it, so every link counts once. Returns per vector the rows it links to
+    and the smallest node it is connected with here.
     """
-    units = np.stack(group["vector"].to_numpy()).astype(np.float64)
+    units = np.stack(rows["vector"].to_numpy()).astype(np.float64)
     size = units.shape[1]
+    units /= np.abs(units).max(axis=1, keepdims=True)
     units /= np.linalg.norm(units, axis=1, keepdims=True)
-    codes = np.stack([np.unpackbits(np.frombuffer(c, np.uint8)) for c in group["code"]])
+    codes = np.unpackbits(np.frombuffer(b"".join(rows["code"]), np.uint8).reshape(len(rows), -1), axis=1)
     codes = codes[:, : rotations(size, bits).shape[0]].astype(bool)
-    factors = np.stack(group["factors"].to_numpy()).astype(np.float64)
+    factors = np.stack(rows["factors"].to_numpy()).astype(np.float64)
     wanted = estimates(codes, factors, units, bits) >= min_cosine - slack(factors, size, min_cosine)[:, None]
-    if across:
-        own = group["own"].to_numpy()
-        wanted &= own[:, None] < own[None, :]
-    else:
-        wanted = np.triu(wanted | wanted.T, 1)
-    keys = band_keys(codes, shape)
-    a, b = np.nonzero(wanted)
+    a, b = np.nonzero(np.triu((wanted | wanted.T) & (group[:, None] == group), 1))
+    own, across, band = (rows[c].to_numpy() for c in ("own", "across", "band"))
+    apart = ~across[a] | (own[a] != own[b])
+    a, b = a[apart], b[apart]
+    keys, bands = band_keys(codes, shape), np.arange(shape[1])
     linked = np.zeros(len(a), bool)
     for at in range(0, len(a), PAIRS):
         i, j = a[at : at + PAIRS], b[at : at + PAIRS]
-        close = np.einsum("ij,ij->i", units[i], units[j]) >= min_cosine
-        linked[at : at + PAIRS] = close & ~(keys[i, :band] == keys[j, :band]).any(axis=1)
+        met = ((keys[i] == keys[j]) & (bands < band[i, None])).any(axis=1)
+        linked[at : at + PAIRS] = ~met & (np.einsum("ij,ij->i", units[i], units[j]) >= min_cosine)
     a, b = a[linked], b[linked]
-    copies, nodes = group["copies"].to_numpy(), group["node"].to_numpy()
-    links = np.bincount(a, copies[b], len(group)) + np.bincount(b, copies[a], len(group))
+    copies, nodes = rows["copies"].to_numpy(), rows["node"].to_numpy()
+    links = np.bincount(a, copies[b], len(rows)) + np.bincount(b, copies[a], len(rows))
     roots, before = nodes.copy(), None
     while before is None or (roots != before).any():
         before = roots.copy()
@@ -133,7 +133,9 @@ def linked_vectors(
     non-finite parts link with nothing, like those without a label; vectors of different lengths do not
     link. Rows that share an id count as rows of their own. No rows in, no rows out.
     """
-    vector = F.col(vector_col).cast("array<double>")
+    vector = F.col(vector_col)
+    if vectors.schema[vector_col].dataType.simpleString() != "array<float>":
+        vector = vector.cast("array<double>")
     finite = F.forall(vector, lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
     usable = F.col(label_col).isNotNull() & finite & F.exists(vector, lambda x: x != 0)
     rows = vectors.select(
@@ -148,56 +150,44 @@ def linked_vectors(
     shape = band_shape(distinct.count(), min_cosine)
     bits = max(LEAST_BITS, shape[0] * shape[1])
 
-    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def encoded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for size, part in batch.groupby(batch["vector"].map(len)):
-                units = np.stack(part["vector"].to_numpy())
-                units = units / np.abs(units).max(axis=1, keepdims=True)
+            for _, part in batch.groupby("size"):
+                units = np.stack(part["vector"].to_numpy()).astype(np.float64)
+                units /= np.abs(units).max(axis=1, keepdims=True)
                 codes, factors = encode(units / np.linalg.norm(units, axis=1, keepdims=True), bits)
-                packed = [c.tobytes() for c in np.packbits(codes, axis=1)]
-                coded = {"node": part["node"].to_numpy(), "code": packed, "factors": list(factors.astype(np.float32))}
-                for band, keys in enumerate(band_keys(codes, shape).T):
-                    first = band == 0  # the code travels once, with the first band
-                    yield pd.DataFrame(
-                        {
-                            "node": coded["node"],
-                            "code": coded["code"] if first else None,
-                            "factors": coded["factors"] if first else None,
-                            "band": band,
-                            "key": keys,
-                        }
-                    )
-
-    placed = keep(distinct.select("node", "vector").mapInPandas(place, MEMBERS))
-    coded = distinct.join(placed.where("band = 0").select("node", "code", "factors"), "node")
+                yield part.assign(
+                    code=[c.tobytes() for c in np.packbits(codes, axis=1)],
+                    factors=list(factors.astype(np.float32)),
+                    keys=list(band_keys(codes, shape)),
+                )
+
+    plain = distinct.select("node", "label", F.size("vector").alias("size"), "vector", "copies")
+    added = StructType.fromDDL("code binary, factors array<float>, keys array<bigint>")
+    schema = StructType(plain.schema.fields + added.fields)
+    coded = keep(plain.mapInPandas(encoded, schema))
     bucket = ["label", "size", "band", "key"]
-    members = placed.select("node", "band", "key").join(
-        distinct.select("node", "label", F.size("vector").alias("size")), "node"
-    )
+    members = coded.select("node", "label", "size", F.posexplode("keys").alias("band", "key"))
     shared = members.groupBy(*bucket).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    blocks = F.ceil(F.col("n") / BLOCK)
-    own = F.pmod(F.xxhash64("node"), blocks)
+    block = BLOCK
+    blocks = F.ceil(F.col("n") / block)
     dealt = (
         members.join(shared, bucket)
-        .withColumn("own", own)
+        .withColumn("own", F.pmod(F.xxhash64("node"), blocks))
         .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        .select(
-            "node", "band", "own", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
-            F.xxhash64(*bucket).alias("bucket"), *[F.col(c) for c in ("label", "size", "key")],
-        )
+        .select("node", *bucket, "own", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+    )
+    group = ["size", "label", "band", "key", "low", "high"]
+    loaded = dealt.join(coded.select("node", "vector", "copies", "code", "factors"), "node").select(
+        F.xxhash64(*group).alias("place"), *group, "own", (F.col("low") != F.col("high")).alias("across"),
+        "node", "vector", "copies", "code", "factors",
     )
-    group = ["bucket", "label", "size", "band", "key", "low", "high"]
-    loaded = dealt.join(coded.select("node", "vector", "copies", "code", "factors"), "node")
-    columns = [*group, "own", "node", "vector", "copies", "code", "factors"]
 
     def link(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for part in whole_groups(batches, group):
-            low, high = part["low"].iloc[0], part["high"].iloc[0]
-            yield compare(part, int(part["band"].iloc[0]), low != high, bits, shape, min_cosine)
+        for rows, groups in whole_groups(batches, group, block):
+            yield compare(rows, groups, bits, shape, min_cosine)
 
-    found = keep(
-        loaded.select(*columns).repartition(*group).sortWithinPartitions(*group).mapInPandas(link, LINKS)
-    )
+    found = keep(loaded.repartition("place").sortWithinPartitions(*group).mapInPandas(link, LINKS))
     counts = found.groupBy("node").agg(F.sum("links").alias("links"))
     parts = connected_components(
         distinct.select(F.col("node").alias("id")), found.select(F.col("node").alias("src"), F.col("root").alias("dst"))
@@ -216,18 +206,48 @@ def linked_vectors(
     )
 
 
-def whole_groups(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:
-    """Parts of sorted batches that share their keys; a group that spans batches comes in one piece."""
-    rest = None
+def whole_groups(
+    batches: Iterator[pd.DataFrame], keys: list[str], least: int
+) -> Iterator[tuple[pd.DataFrame, np.ndarray]]:
+    """Sorted rows in parts of whole groups, each with the number of every row's group.
+
+    A part ends with the group that brings it to ``least`` rows, or where the first key changes.
+    """
+    rest: list[pd.DataFrame] = []
+    waiting = 0
     for batch in batches:
-        rows = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
-        values = rows[keys].to_numpy()
-        ends = np.flatnonzero((values[1:] != values[:-1]).any(axis=1)) + 1
-        for start, end in zip([0, *ends[:-1]], ends):
-            yield rows.iloc[start:end]
-        rest = rows.iloc[ends[-1] if len(ends) else 0 :]
-    if rest is not None and len(rest):
-        yield rest
+        rest.append(batch)
+        waiting += len(batch)
+        if waiting >= 2 * least:
+            rows = pd.concat(rest, ignore_index=True)
+            done = yield from _parts(rows, keys, least, last=False)
+            rest, waiting = [rows.iloc[done:]], len(rows) - done
+    if waiting:
+        yield from _parts(pd.concat(rest, ignore_index=True), keys, least, last=True)
+
+
+def _parts(rows: pd.DataFrame, keys: list[str], least: int, last: bool):
+    """Yield the parts that are surely whole; return how many rows they hold."""
+    changed = np.zeros(len(rows), bool)
+    for key in keys:
+        values = rows[key].to_numpy()
+        changed[1:] |= values[1:] != values[:-1]
+    first = rows[keys[0]].to_numpy()
+    groups = np.cumsum(changed)
+    ends = np.append(np.flatnonzero(changed), len(rows) if last else [])
+    breaks = np.append(np.flatnonzero(first[1:] != first[:-1]) + 1, len(rows))
+    start = 0
+    while start < len(rows):
+        at = np.searchsorted(ends, start + least)
+        stop = breaks[np.searchsorted(breaks, start, side="right")]
+        if at < len(ends):
+            stop = min(stop, ends[at])
+        elif stop == len(rows) and not last:
+            break
+        stop = int(stop)
+        yield rows.iloc[start:stop], groups[start:stop]
+        start = stop
+    return start
 
 
 def vector_link_report(spark: SparkSession, folder: str) -> DataFrame:
