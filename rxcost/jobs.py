@@ -11,9 +11,11 @@ from rxcost.plans import (
     gold,
     incremental,
     layout,
+    links,
     members,
     models,
     periods,
+    plan_choice,
     prior_auth,
     quality,
     quotes,
@@ -108,6 +110,10 @@ JOBS = {
     "period_kpis": periods.period_kpis,
     "plan_rate_confidence": confidence.plan_rate_confidence,
     "quote_lookup_layout": layout.quote_lookup_layout,
+    "table_link_discovery": links.table_link_discovery,
+    "cheapest_plan_per_member": plan_choice.cheapest_plan_per_member,
+    "formulary_change_notices": formulary.formulary_change_notices,
+    "k_anonymous_members": members.k_anonymous_members,
     "oop_price_model": models.oop_price_model,
     "pa_outcome_model": models.pa_outcome_model,
 }

@@ -2,14 +2,22 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rxcost.functions import parse_iso_utc, rate
 from rxcost.operators.ranges import effective_join
+from rxcost.plans.claims import stayed_paid
 from rxcost.plans.common import landing
 from rxcost.plans.silver import ISO_UTC_PARSE_SQL, QUOTE_DEDUP_SQL, dedup_quotes
 
+# Rules that restrict a drug; changes are announced for one year to members with a fill in the days before.
+RESTRICTIONS = ("PA", "STEP_THERAPY", "QUANTITY_LIMIT")
+NOTICE_YEAR = (dt.date(2025, 1, 1), dt.date(2025, 12, 31))
+NOTICE_DAYS = 90
+
 
 def _dated_quotes(quotes_dedup: DataFrame) -> DataFrame:
     return quotes_dedup.withColumn("quote_date", F.to_date(parse_iso_utc("response_timestamp_utc")))
@@ -104,6 +112,41 @@ def version_overlaps(rules: DataFrame) -> DataFrame:
     )
 
 
+def new_restrictions(rules: DataFrame, start: dt.date = NOTICE_YEAR[0], end: dt.date = NOTICE_YEAR[1]) -> DataFrame:
+    """Restricting rules that start between two dates where no rule of that plan, drug and type held the day before."""
+    limits = rules.where(F.col("rule_type").isin(*RESTRICTIONS))
+    earlier = limits.select(
+        F.col("plan_id").alias("__plan"), F.col("ndc").alias("__ndc"), F.col("rule_type").alias("__type"),
+        F.col("effective_start_date").alias("__from"), F.col("effective_end_date").alias("__to"),
+    )
+    same = (F.col("plan_id") == F.col("__plan")) & (F.col("ndc") == F.col("__ndc")) & (F.col("rule_type") == F.col("__type"))
+    before = F.date_sub("effective_start_date", 1)
+    return limits.where(F.col("effective_start_date").between(F.lit(start), F.lit(end))).join(
+        earlier, same & before.between(F.col("__from"), F.col("__to")), "left_anti"
+    )
+
+
+def change_notices(rules: DataFrame, claims: DataFrame, plans: DataFrame, days: int = NOTICE_DAYS) -> DataFrame:
+    """New restrictions with the members who filled the drug under that plan in the ``days`` before they start.
+
+    Quantity limits concern only members who filled more than the limit at once. Rules and fills meet by plan and drug.
+    """
+    fills = (
+        stayed_paid(claims)
+        .join(plans.select("plan_sk", "plan_id"), "plan_sk")
+        .select("plan_id", "ndc", "member_sk", "quantity", F.to_date("fill_date_utc").alias("fill_date"))
+    )
+    start = F.col("effective_start_date")
+    recent = F.col("fill_date").between(F.date_sub(start, days), F.date_sub(start, 1))
+    limited = (F.col("rule_type") != "QUANTITY_LIMIT") | (F.col("quantity") > F.col("max_quantity"))
+    return (
+        fills.join(new_restrictions(rules), ["plan_id", "ndc"])
+        .where(recent & limited)
+        .groupBy("rule_id", "member_sk", "rule_type", "plan_id", "ndc", "effective_start_date")
+        .agg(F.count(F.lit(1)).alias("fills"), F.max("fill_date").alias("last_fill_date"))
+    )
+
+
 # --- jobs over a raw landing ------------------------------------------------------------------
 
 
@@ -130,8 +173,35 @@ def formulary_version_overlaps(spark: SparkSession, raw_dir: str) -> DataFrame:
     return version_overlaps(landing(spark, raw_dir).read("formulary_rule"))
 
 
+def formulary_change_notices(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Members to tell that a drug they filled lately becomes newly restricted under their plan in 2025."""
+    raw = landing(spark, raw_dir)
+    return change_notices(raw.read("formulary_rule"), raw.read("fact_claim"), raw.read("dim_plan"))
+
+
 # --- reference SQL (DuckDB) -------------------------------------------------------------------
 
+CHANGE_NOTICES_SQL = """
+WITH new AS (
+  SELECT * FROM formulary_rule r
+  WHERE rule_type IN ('PA', 'STEP_THERAPY', 'QUANTITY_LIMIT') AND year(effective_start_date) = 2025
+    AND NOT EXISTS (
+      SELECT 1 FROM formulary_rule o WHERE o.plan_id = r.plan_id AND o.ndc = r.ndc AND o.rule_type = r.rule_type
+        AND r.effective_start_date - 1 BETWEEN o.effective_start_date AND o.effective_end_date
+    )
+),
+f AS (
+  SELECT p.plan_id, c.ndc, c.member_sk, c.quantity, (c.fill_date_utc AT TIME ZONE 'UTC')::DATE AS day
+  FROM fact_claim c JOIN dim_plan p USING (plan_sk) WHERE claim_status = 'PAID' AND reversal_flag = 'N'
+    AND NOT EXISTS (SELECT 1 FROM fact_claim r WHERE r.claim_id = c.claim_id AND r.reversal_flag = 'Y')
+)
+SELECT rule_id, member_sk, rule_type, new.plan_id, new.ndc, effective_start_date, count(*) AS fills, max(day) AS last_fill_date
+FROM new JOIN f ON f.plan_id = new.plan_id AND f.ndc = new.ndc
+  AND day >= effective_start_date - 90 AND day < effective_start_date
+WHERE rule_type <> 'QUANTITY_LIMIT' OR quantity > max_quantity
+GROUP BY ALL
+"""
+
 _DATED_DEDUP = f"""WITH qd AS ({QUOTE_DEDUP_SQL}),
 dq AS (SELECT *, ({ISO_UTC_PARSE_SQL.format(c='response_timestamp_utc')})::DATE AS quote_date FROM qd)"""
 

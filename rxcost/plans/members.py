@@ -8,7 +8,7 @@ import secrets
 from functools import reduce
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rxcost.functions import drop_phi_columns
@@ -23,6 +23,8 @@ FACT_TABLES = (
 # Released tables, with the column that counts each one's rows per member.
 RELEASED = {"dim_member": None, "fact_rtpb_request": "request_rows", "fact_claim": "claim_rows", "pa_request": "pa_rows"}
 MEMBER_IDS = ("member_sk", "member_id")
+# Digits of a postal code that a release may show at most.
+ZIP_DIGITS = 5
 # Session setting holding the secret that member tokens are made with.
 SECRET_CONF = "rxcost.release.secret"
 
@@ -75,6 +77,34 @@ def released(df: DataFrame, secret: str) -> DataFrame:
     return drop_phi_columns(tokens, PROVIDER_ID_COLUMN_NAMES)
 
 
+def zip_levels(members: DataFrame, k: int) -> DataFrame:
+    """How many digits of the postal code may be released, per ``gender``, ``age_band`` and first five digits (``area``).
+
+    ``zip_digits`` is the largest number at which the members not yet released form a group of at least ``k``, null
+    where even a group without postal code is smaller. Members are counted once; the levels work on the counts.
+    """
+    area = F.substring(F.coalesce("zip", F.lit("")), 1, ZIP_DIGITS)
+    cells = members.groupBy("gender", "age_band", area.alias("area")).agg(F.count(F.lit(1)).alias("members"))
+    cells = cells.withColumn("zip_digits", F.lit(None).cast("int"))
+    left = F.when(F.col("zip_digits").isNull(), F.col("members"))
+    for digits in range(ZIP_DIGITS, -1, -1):
+        group = Window.partitionBy("gender", "age_band", F.substring("area", 1, digits))
+        enough = F.sum(left).over(group) >= k
+        cells = cells.withColumn("zip_digits", F.coalesce("zip_digits", F.when(enough, F.lit(digits))))
+    return cells
+
+
+def anonymous_members(members: DataFrame, levels: DataFrame) -> DataFrame:
+    """One row per member that may be released: gender, age band and the postal code as far as ``levels`` allows."""
+    known = levels.where("zip_digits IS NOT NULL").select(
+        F.struct("gender", "age_band", "area").alias("cell"), F.expr("substring(area, 1, zip_digits)").alias("zip_prefix"), "zip_digits"
+    )
+    area = F.substring(F.coalesce("zip", F.lit("")), 1, ZIP_DIGITS).alias("area")
+    rows = members.select("gender", "age_band", F.struct("gender", "age_band", area).alias("own"))
+    # Structs are never null, and compare null fields as equal.
+    return rows.join(known, F.col("own") == F.col("cell")).select("gender", "age_band", "zip_prefix", "zip_digits")
+
+
 # --- jobs over a raw landing ------------------------------------------------------------------
 
 
@@ -108,6 +138,26 @@ def deidentified_release(spark: SparkSession, raw_dir: str, secret: str | None =
     )
 
 
+def k_anonymous_members(spark: SparkSession, raw_dir: str, k: int = 11) -> DataFrame:
+    """Release member demographics so that no one stands in a group smaller than ``k``; returns the groups.
+
+    Writes ``member_demographics`` to the ``release`` layer, and how many members it holds and withholds to
+    ``member_demographics_counts``.
+    """
+    members, store = landing(spark, raw_dir).read("dim_member"), store_for(spark, raw_dir)
+    store.write(zip_levels(members, k), "release_audit", "member_zip_levels")
+    levels = store.read("release_audit", "member_zip_levels")
+    store.write(anonymous_members(members, levels), "release", "member_demographics")
+    held = F.col("zip_digits").isNull()
+    counts = [F.coalesce(F.sum(F.when(c, F.col("members"))), F.lit(0)).alias(name) for name, c in (("released", ~held), ("withheld", held))]
+    store.write(levels.agg(*counts), "release", "member_demographics_counts")
+    return (
+        store.read("release", "member_demographics")
+        .groupBy("gender", "age_band", "zip_prefix", "zip_digits")
+        .agg(F.count(F.lit(1)).alias("members"))
+    )
+
+
 # --- reference SQL (DuckDB) -------------------------------------------------------------------
 
 

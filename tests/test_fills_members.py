@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+import collections
 import datetime as dt
 import hashlib
 import hmac
+import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from rxcost.operators.ranges import nearest_join
-from rxcost.plans import fills, members, quotes, silver
+from rxcost.plans import fills, formulary, members, plan_choice, quotes, silver
 from rxcost.plans.common import landing, store_for
 from tests.compare import assert_same
+from tests.conftest import data_root
 
 CASES = [
     (fills.fill_price_vs_quote, fills.FILL_PRICES_SQL),
@@ -20,6 +23,8 @@ CASES = [
     (fills.medication_adherence, fills.ADHERENCE_SQL),
     (members.member_join_report, members.MEMBER_JOIN_SQL),
     (quotes.quote_price_change_alerts, quotes.PRICE_CHANGE_ALERTS_SQL),
+    (plan_choice.cheapest_plan_per_member, plan_choice.CHEAPEST_PLAN_SQL),
+    (formulary.formulary_change_notices, formulary.CHANGE_NOTICES_SQL),
 ]
 
 
@@ -87,3 +92,25 @@ def test_member_key_is_kept_beside_the_enriched_table(spark, small_dir):
     silver.silver_claims_with_members(spark, small_dir)
     found = store_for(spark, small_dir).read("silver", "claims_member_silver_join_key").first()
     assert (found.join_key, found.key_level) == ("member_sk", "member")
+
+
+def shortened_groups(rows, k):
+    """Groups of (gender, age band, postal code) released with as many digits as keep ``k`` members together."""
+    groups, left = {}, [(g, a, z or "") for g, a, z in rows]
+    for digits in range(5, -1, -1):
+        sizes = collections.Counter((g, a, z[:digits]) for g, a, z in left)
+        groups |= {(*key, digits): n for key, n in sizes.items() if n >= k}
+        left = [(g, a, z) for g, a, z in left if sizes[g, a, z[:digits]] < k]
+    return groups, len(left)
+
+
+@pytest.mark.parametrize("scale,k", [("sf0.001", 11), ("sf0.01", 40), ("odd", 11), ("odd", 10**6)])
+def test_released_groups_hold_enough_members(spark, scale, k):
+    folder = os.path.join(data_root(), scale)
+    got = {tuple(r)[:4]: r.members for r in members.k_anonymous_members(spark, folder, k).collect()}
+    rows = [tuple(r) for r in landing(spark, folder).read("dim_member").select("gender", "age_band", "zip").collect()]
+    groups, withheld = shortened_groups(rows, k)
+    assert got == groups
+    store = store_for(spark, folder)
+    assert tuple(store.read("release", "member_demographics_counts").first()) == (len(rows) - withheld, withheld)
+    assert store.read("release", "member_demographics").columns == ["gender", "age_band", "zip_prefix", "zip_digits"]
