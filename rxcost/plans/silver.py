@@ -20,7 +20,7 @@ from rxcost.functions import (
     with_plan_flags,
 )
 from rxcost.operators.dedup import drop_copies
-from rxcost.operators.enrich import detect_join_key, left_join_suffixed
+from rxcost.operators.enrich import detect_join_key, left_join_spread, left_join_suffixed
 from rxcost.plans.common import landing, publish, store_for
 from rxcost.schemas import (
     ALTERNATIVE_SILVER_COLUMNS,
@@ -102,19 +102,17 @@ def rtpb_request_silver(requests: DataFrame) -> DataFrame:
 # --- member enrichment ------------------------------------------------------------------------
 
 
-def price_member_silver(
-    quotes: DataFrame, members: DataFrame, salt_buckets: int = 16
-) -> tuple[DataFrame, str, str]:
+def price_member_silver(quotes: DataFrame, members: DataFrame) -> tuple[DataFrame, str, str]:
     """Quotes enriched with member attributes on the best shared key; returns (table, key, level).
 
     With the delivered columns the key resolves to ``plan_id``, so each quote
     repeats once per member of its plan (plan grain). That fan-out is quadratic
-    on a popular plan, so the join is salted to spread one plan over many tasks.
+    on a popular plan, so each plan is spread over tasks by its measured share of the result.
     """
     q = drop_phi_columns(quotes)
     m = drop_phi_columns(members)
     key, level = detect_join_key(q.columns, m.columns)
-    return left_join_suffixed(q, m, key, salt_buckets=salt_buckets, salt_by="transaction_id"), key, level
+    return left_join_spread(q, m, key, spread_by="transaction_id"), key, level
 
 
 def enrich_if_keyed(fact: DataFrame, members: DataFrame, key: str, salt_by: str | None = None) -> DataFrame:

@@ -8,8 +8,9 @@ point yields the same final table:
 
 * row-level sinks use the Parquet file sink, whose commit log makes each
   micro-batch's output visible exactly once;
-* aggregate sinks are rewritten whole by ``foreachBatch`` from the query's
-  complete result, which makes a replayed batch harmless.
+* aggregate sinks get one folder per micro-batch with only the windows that
+  changed in it; a replayed batch replaces its own folder, and readers take
+  each window from its latest batch.
 
 Dropping re-delivered copies "however late" needs state for every key ever
 seen, so the RocksDB state store is used, keeping that state on executor disks
@@ -32,6 +33,7 @@ STATE_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
 # Version of the jobs' state layout: checkpoints and sinks live in folders named with it, so a job whose
 # state or output schema changes starts fresh instead of meeting incompatible state.
 STATE_VERSION = 1
+WINDOWS_VERSION = 2
 
 # Lateness the windowed KPIs accept, plus a day of margin for arrival jitter.
 QUOTE_LATENESS = "5 days"
@@ -44,13 +46,15 @@ def _prefer_rocksdb(spark: SparkSession) -> None:
         spark.conf.set(STATE_PROVIDER_CONF, ROCKSDB_PROVIDER)
 
 
-def _folders(spark: SparkSession, raw_dir: str, source: str, name: str, layer: str, table: str) -> tuple[str, str]:
+def _folders(
+    spark: SparkSession, raw_dir: str, source: str, name: str, layer: str, table: str, layout: int = STATE_VERSION
+) -> tuple[str, str]:
     """Folders of a job's result and of its state.
 
     A stream never reads a path twice, so a source that is rewritten as one file gets fresh folders with
     each delivery; a source that grows by files keeps its own.
     """
-    version = f"v{STATE_VERSION}{landing(spark, raw_dir).version(source)}"
+    version = f"v{layout}{landing(spark, raw_dir).version(source)}"
     store = store_for(spark, raw_dir)
     return f"{store.location(layer, table)}-{version}", f"{store.base}/_checkpoints/{name}-{version}"
 
@@ -67,19 +71,27 @@ def _run_file_sink(stream: DataFrame, target: str, checkpoint: str, name: str) -
     query.awaitTermination()
 
 
-def _run_complete_to_table(agg: DataFrame, target: str, checkpoint: str, name: str) -> None:
-    def replace_table(batch: DataFrame, _batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(target)
+def _run_changed_windows(agg: DataFrame, target: str, checkpoint: str, name: str) -> DataFrame:
+    """Store the windows each micro-batch changes, and return every window as it stands now.
+
+    A batch changes few windows, however long the table's history, so each makes one small file.
+    """
+    def store_changes(batch: DataFrame, batch_id: int) -> None:
+        batch.repartition(1).write.mode("overwrite").parquet(f"{target}/batch={batch_id}")
 
     query = (
         agg.writeStream.queryName(name)
         .option("checkpointLocation", checkpoint)
-        .outputMode("complete")
-        .foreachBatch(replace_table)
+        .outputMode("update")
+        .foreachBatch(store_changes)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
+    changes = agg.sparkSession.read.parquet(target)
+    window = changes.columns[:2]  # the window and what it is counted by
+    latest = changes.groupBy(*window).agg(F.max_by(F.struct(*changes.columns[2:-1]), "batch").alias("now"))
+    return latest.select(*window, "now.*")
 
 
 # --- stream transforms ------------------------------------------------------------------------
@@ -147,9 +159,8 @@ def quote_stream_kpis(spark: SparkSession, raw_dir: str, max_files_per_trigger:
     _prefer_rocksdb(spark)
     raw = landing(spark, raw_dir)
     agg = hourly_quote_kpis(raw.stream("fact_price_quote", max_files_per_trigger))
-    target, state = _folders(spark, raw_dir, "fact_price_quote", "quote_stream_kpis", "gold", "hourly_quote_kpis")
-    _run_complete_to_table(agg, target, state, "quote_stream_kpis")
-    return spark.read.parquet(target).select(
+    target, state = _folders(spark, raw_dir, "fact_price_quote", "quote_stream_kpis", "gold", "hourly_quote_kpis", WINDOWS_VERSION)
+    return _run_changed_windows(agg, target, state, "quote_stream_kpis").select(
         F.col("w.start").alias("window_start"),
         F.col("w.end").alias("window_end"),
         "patient_plan_type",
@@ -176,9 +187,8 @@ def audit_error_rate_windows(
     _prefer_rocksdb(spark)
     raw = landing(spark, raw_dir)
     agg = error_rate_windows(raw.stream("audit_event", max_files_per_trigger))
-    target, state = _folders(spark, raw_dir, "audit_event", "audit_error_rate_windows", "gold", "audit_error_rates")
-    _run_complete_to_table(agg, target, state, "audit_error_rates")
-    return spark.read.parquet(target).select(
+    target, state = _folders(spark, raw_dir, "audit_event", "audit_error_rate_windows", "gold", "audit_error_rates", WINDOWS_VERSION)
+    return _run_changed_windows(agg, target, state, "audit_error_rates").select(
         F.col("w.start").alias("window_start"),
         "source_system",
         "events",

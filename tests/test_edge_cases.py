@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rxcost.functions import MissingColumnsError, conform, drop_phi_columns, is_generic_type, parse_iso_utc
-from rxcost.operators.enrich import NoSharedKey, detect_join_key, left_join_suffixed
+from rxcost.operators.enrich import NoSharedKey, detect_join_key, left_join_spread, left_join_suffixed
 from rxcost.plans import gold
 from rxcost.plans.incremental import quote_incremental_upsert
 from rxcost.plans.silver import price_quote_silver, rtpb_request_silver
@@ -236,3 +236,25 @@ def test_dataframe_flag_helpers(spark):
     assert conform(pairs, ["alt_drug_type", "price_quote"], {"price_quote": "p"}).columns == ["alt_drug_type", "p"]
     with pytest.raises(MissingColumnsError):
         conform(pairs, ["nope"])
+
+
+def test_spread_join_has_the_same_rows_in_even_tasks(spark):
+    """A third of the facts share one key, a third have none, and keys differ a lot in their number of members."""
+    fact = spark.range(6000).selectExpr("CASE id % 3 WHEN 0 THEN 'hot' WHEN 1 THEN concat('k', id % 97) END AS k", "id AS t", "id AS v")
+    dim = spark.range(900).selectExpr("CASE WHEN id % 2 = 0 THEN 'hot' ELSE concat('k', id % 60) END AS k", "id AS v")
+    names = ["spark.sql.adaptive.enabled", "spark.sql.autoBroadcastJoinThreshold"]
+    before = {n: spark.conf.get(n) for n in names}
+    try:
+        for name, value in zip(names, ["false", "-1"]):
+            spark.conf.set(name, value)
+        spread = left_join_spread(fact, dim, "k", "t")
+        sizes = sorted(r["count"] for r in spread.groupBy(F.spark_partition_id()).count().collect())
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    plain = left_join_suffixed(fact, dim, "k")
+    assert spread.columns == plain.columns == ["k", "t", "v_x", "v_y"]
+    assert plain.exceptAll(spread).count() == 0 and spread.exceptAll(plain).count() == 0
+    assert len(sizes) == 8 and sizes[-1] <= 2 * sizes[4]
+    assert left_join_spread(fact.limit(0), dim, "k", "t").count() == 0
+    assert left_join_spread(fact, dim.limit(0), "k", "t").count() == 6000

@@ -59,8 +59,9 @@ def test_stream_restart_after_each_file_gives_same_table(spark, duck, split_land
     for _ in range(5):
         audit = jobs.audit_stream_ingest(spark, split_landing, max_files_per_trigger=1)
     assert_same(audit, duck, jobs.AUDIT_STREAM_INGEST_SQL)
-    kpis = jobs.quote_stream_kpis(spark, split_landing, max_files_per_trigger=1)
-    assert_same(kpis, duck, jobs.HOURLY_QUOTE_KPIS_SQL)
+    for _ in range(2):
+        kpis = jobs.quote_stream_kpis(spark, split_landing, max_files_per_trigger=1)
+        assert_same(kpis, duck, jobs.HOURLY_QUOTE_KPIS_SQL)
 
 
 def test_upsert_matches_reference(spark, sf_dir, duck):
