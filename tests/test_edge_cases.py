@@ -258,3 +258,13 @@ def test_spread_join_has_the_same_rows_in_even_tasks(spark):
     assert len(sizes) == 8 and sizes[-1] <= 2 * sizes[4]
     assert left_join_spread(fact.limit(0), dim, "k", "t").count() == 0
     assert left_join_spread(fact, dim.limit(0), "k", "t").count() == 6000
+
+
+def test_copied_dims_are_not_broadcast(spark):
+    """Copies for many tasks can outgrow the driver, however small the dim is."""
+    fact = spark.range(600).selectExpr("'hot' AS k", "id AS t")
+    dim = spark.range(90).selectExpr("'hot' AS k", "id AS v")
+    for joined in (left_join_spread(fact, dim, "k", "t"), left_join_suffixed(fact, dim, "k", salt_buckets=16, salt_by="t")):
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan
+        assert joined.count() == 600 * 90
