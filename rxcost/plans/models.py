@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from rxcost.plans.common import landing
 from rxcost.plans.prior_auth import first_drug_per_ndc
 from rxcost.plans.silver import dedup_quotes
+from rxcost.sources.store import ensure_checkpoint_dir
 
 SEED = 7
 # Bins for numeric features; more are used where a categorical one has more values.
@@ -70,6 +71,24 @@ def _indexers(train: DataFrame, cols):
     return fitted, max(MIN_BINS, *(len(m.labels) + 1 for m in fitted.stages))
 
 
+def learning_rows(encoded: DataFrame, id_col: str) -> DataFrame:
+    """The rows that aren't held out, in one partition per core.
+
+    Trees take hundreds of short passes over these rows, and every task of a pass reports to the driver. More
+    partitions than cores would only add reports.
+    """
+    return encoded.where(~held_out(id_col)).coalesce(encoded.sparkSession.sparkContext.defaultParallelism)
+
+
+def settled(result: DataFrame, *cached: DataFrame) -> DataFrame:
+    """``result``, computed and stored while the frames it comes from are still cached; these are then released."""
+    ensure_checkpoint_dir(result.sparkSession)
+    stored = result.checkpoint()
+    for df in cached:
+        df.unpersist()
+    return stored
+
+
 # --- out-of-pocket price ----------------------------------------------------------------------
 
 PRICE_CATEGORICAL = (
@@ -163,13 +182,14 @@ def pa_examples(cases: DataFrame, plans: DataFrame, drugs: DataFrame, quotes_ded
 
 def pa_model(examples: DataFrame) -> DataFrame:
     """Train on the non-held-out cases; return (pa_request_id, denial_probability) for the held-out ones."""
+    examples = examples.persist()
     train = examples.where(~held_out("pa_request_id"))
     enc = examples
     for key in ("ndc", "plan_id"):
         enc = target_encode(train, enc, key, "label", f"{key}__te")
     enc = _fill_numeric(enc.fillna({c: "" for c in PA_CATEGORICAL}), PA_NUMERIC).persist()
     features = [f"{c}__ix" for c in PA_CATEGORICAL] + list(PA_NUMERIC) + ["ndc__te", "plan_id__te"]
-    train = enc.where(~held_out("pa_request_id"))
+    train = learning_rows(enc, "pa_request_id")
     indexers, bins = _indexers(train, PA_CATEGORICAL)
     pipeline = Pipeline(
         stages=[
@@ -179,9 +199,9 @@ def pa_model(examples: DataFrame) -> DataFrame:
         ]
     )
     model = pipeline.fit(train)
-    enc.unpersist()
     scored = model.transform(enc.where(held_out("pa_request_id")))
-    return scored.select("pa_request_id", vector_to_array("probability")[1].alias("denial_probability"))
+    chances = scored.select("pa_request_id", vector_to_array("probability")[1].alias("denial_probability"))
+    return settled(chances, enc, examples)
 
 
 # --- jobs over a raw landing ------------------------------------------------------------------

@@ -39,3 +39,11 @@ def test_pa_model_shape_and_ranking(spark, sf_dir):
     )
     if test.count() >= 1000:
         assert auc >= 0.60
+
+
+def test_trees_learn_from_one_partition_per_core(spark):
+    """Every partition reports to the driver in each of hundreds of passes, so their number must not grow with the rows."""
+    rows = spark.range(1000).selectExpr("CAST(id AS STRING) AS id")
+    learned = models.learning_rows(rows.repartition(300), "id")
+    assert learned.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
+    assert learned.count() == 800
