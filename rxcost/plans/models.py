@@ -122,6 +122,7 @@ def price_examples(quotes_dedup: DataFrame, plans: DataFrame, drugs: DataFrame)
 
 def price_model(examples: DataFrame) -> DataFrame:
     """Train on the non-held-out examples; return (transaction_id, predicted_price) for the held-out ones."""
+    examples = examples.persist()
     train = examples.where(~held_out("transaction_id"))
     enc = examples
     for key in ("drug_ndc", "plan_id"):
@@ -132,7 +133,7 @@ def price_model(examples: DataFrame) -> DataFrame:
     features = [f"{c}__ix" for c in PRICE_CATEGORICAL] + list(PRICE_NUMERIC) + [
         "drug_ndc__te", "plan_id__te", "plan_drug__te"
     ]
-    train = enc.where(~held_out("transaction_id"))
+    train = learning_rows(enc, "transaction_id")
     indexers, bins = _indexers(train, PRICE_CATEGORICAL)
     pipeline = Pipeline(
         stages=[
@@ -142,9 +143,9 @@ def price_model(examples: DataFrame) -> DataFrame:
         ]
     )
     model = pipeline.fit(train)
-    enc.unpersist()
     scored = model.transform(enc.where(held_out("transaction_id")))
-    return scored.select("transaction_id", F.greatest(F.col("prediction"), F.lit(0.0)).alias("predicted_price"))
+    prices = scored.select("transaction_id", F.greatest(F.col("prediction"), F.lit(0.0)).alias("predicted_price"))
+    return settled(prices, enc, examples)
 
 
 # --- prior-authorization denial ---------------------------------------------------------------
