@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +18,9 @@ from rxcost.plans.silver import QUOTE_DEDUP_SQL, dedup_quotes
 
 YEAR = (dt.date(2025, 1, 1), dt.date(2025, 12, 31))
 
+# Members and plans are compared in cells of one group of plans and one group of members, whatever their numbers.
+PLAN_GROUPS, MEMBER_GROUPS = 32, 2
+
 
 def unit_prices(quotes_dedup: DataFrame, alts: DataFrame) -> DataFrame:
     """Price of one unit of each drug under each plan: all offers' price over their quantity, to four decimals.
@@ -28,21 +34,76 @@ def unit_prices(quotes_dedup: DataFrame, alts: DataFrame) -> DataFrame:
     offers = quotes.drop("transaction_id").toDF("plan_id", "ndc", "price", "quantity").union(others)
     rounded = F.expr("(abs(cents) * 200 + quantity) div (quantity * 2) * IF(cents < 0, -1, 1)")
     return (
-        offers.where("price IS NOT NULL AND quantity > 0")
+        offers.where("plan_id IS NOT NULL AND ndc IS NOT NULL AND price IS NOT NULL AND quantity > 0")
         .groupBy("plan_id", "ndc")
         .agg((F.sum("price") * 100).cast("bigint").alias("cents"), F.sum("quantity").alias("quantity"))
         .select("plan_id", "ndc", (rounded.cast("decimal(18,0)") * F.lit("0.0001").cast("decimal(4,4)")).alias("unit_price"))
     )
 
 
+def cheapest_in_cell(wanted: pa.Table, offers: pa.Table) -> pa.Table:
+    """Per member, the cheapest of the offered plans that price all drugs the member wants; of equal ones the smallest id."""
+    wanted, offers = wanted.sort_by("member_sk"), offers.sort_by("plan_id")
+    members, units = wanted["member_sk"].to_numpy(), wanted["units"].to_numpy()
+    plans, unit_prices = offers["plan_id"].combine_chunks().dictionary_encode(), offers["unit_price"].to_numpy()
+    member_starts = np.flatnonzero(np.diff(members, prepend=members[:1] - 1))
+    rows = np.diff(member_starts, append=len(members))
+    best_plan = np.full(len(rows), -1)
+    best_cost = np.zeros(len(rows), np.int64)
+    if len(members) and len(unit_prices):
+        if float(np.abs(units).max()) * float(np.abs(unit_prices).max()) * int(rows.max()) >= 2**62:
+            units, unit_prices, best_cost = (x.astype(object) for x in (units, unit_prices, best_cost))
+        drugs = pc.unique(offers["ndc"])
+        offered = pc.index_in(offers["ndc"], drugs).to_numpy()
+        needed = pc.fill_null(pc.index_in(wanted["ndc"], drugs), len(drugs)).to_numpy()  # the last place: no plan has it
+        plan_ends = np.cumsum(np.bincount(plans.indices.to_numpy()))
+        for plan, (start, end) in enumerate(zip([0, *plan_ends], plan_ends)):
+            price, priced = np.zeros(len(drugs) + 1, unit_prices.dtype), np.zeros(len(drugs) + 1, bool)
+            price[offered[start:end]], priced[offered[start:end]] = unit_prices[start:end], True
+            cost = np.add.reduceat(price[needed] * units, member_starts)
+            better = np.logical_and.reduceat(priced[needed], member_starts) & ((best_plan < 0) | (cost < best_cost))
+            best_plan[better], best_cost[better] = plan, cost[better]
+    found = best_plan >= 0
+    return pa.table(
+        {
+            "member_sk": pa.array(members[member_starts][found], pa.int64()),
+            "plan_id": plans.dictionary.take(pa.array(best_plan[found])),
+            "priced_drugs": pa.array(rows[found], pa.int64()),
+            "cost": pa.array(best_cost[found].tolist(), pa.decimal128(26, 0)),
+        }
+    )
+
+
+def cheapest_offers(drugs: DataFrame, prices: DataFrame) -> DataFrame:
+    """Per member, the cheapest plan of their type in each group of plans, if one prices all their drugs.
+
+    Each member's drugs go once to every group of plans and each price once to every group of members, so what is
+    shuffled grows with the tables and not with the pairs of members and plans.
+    """
+    cell = ["kind", "plan_group", "member_group"]
+    every = lambda groups: F.explode(F.sequence(F.lit(0), F.lit(groups - 1)))
+    dealt = lambda column, groups: F.pmod(F.xxhash64(column), F.lit(groups)).cast("int")
+    wanted = drugs.where("plan_type IS NOT NULL").select(
+        F.col("plan_type").alias("kind"), every(PLAN_GROUPS).alias("plan_group"),
+        dealt("member_sk", MEMBER_GROUPS).alias("member_group"), "member_sk", "ndc", "units",
+    )
+    offers = prices.where("plan_type IS NOT NULL").select(
+        F.col("plan_type").alias("kind"), dealt("plan_id", PLAN_GROUPS).alias("plan_group"),
+        every(MEMBER_GROUPS).alias("member_group"), "plan_id", "ndc", (F.col("unit_price") * 10000).cast("bigint").alias("unit_price"),
+    )
+    found = wanted.groupBy(*cell).cogroup(offers.groupBy(*cell)).applyInArrow(
+        cheapest_in_cell, "member_sk BIGINT, plan_id STRING, priced_drugs BIGINT, cost DECIMAL(26,0)"
+    )
+    return found.withColumn("cost", (F.col("cost") * F.lit("0.0001").cast("decimal(4,4)")).cast("decimal(26,4)"))
+
+
 def cheapest_plans(
     claims: DataFrame, prices: DataFrame, members: DataFrame, plans: DataFrame, start: dt.date = YEAR[0], end: dt.date = YEAR[1]
 ) -> DataFrame:
     """Per member with fills: their cost under the current plan and under the cheapest plan of the same type.
 
     A cost is unknown (null) if the plan has no price for one of the member's drugs. Fills collapse to one row per
-    member and drug first; all later steps of a member then happen in one partition, where only members' drugs meet
-    the prices of plans of one type.
+    member and drug first. Pairs of members and plans are never shuffled: there would be many more than either.
     """
     day = F.to_date("fill_date_utc")
     filled = (
@@ -53,7 +114,7 @@ def cheapest_plans(
     )
     types = first_plan_per_id(plans).select("plan_id", "plan_type")
     own = members.join(types, "plan_id", "left").select("member_sk", F.col("plan_id").alias("current_plan_id"), "plan_type")
-    drugs = filled.join(own, "member_sk", "left").repartition("member_sk")
+    drugs = filled.join(own, "member_sk", "left")
     cost = F.sum(F.col("units").cast("decimal(12,0)") * F.col("unit_price")).cast("decimal(26,4)")
     priced = F.count("unit_price") == F.count(F.lit(1))
     current = (
@@ -61,12 +122,7 @@ def cheapest_plans(
         .groupBy("member_sk", "current_plan_id")
         .agg(F.sum("fills").alias("fills"), F.count(F.lit(1)).alias("drugs"), F.when(priced, cost).alias("current_cost"))
     )
-    offered = (
-        drugs.select("member_sk", "ndc", "units", "plan_type")
-        .join(prices.join(types, "plan_id"), ["plan_type", "ndc"])
-        .groupBy("member_sk", "plan_id")
-        .agg(F.count(F.lit(1)).alias("priced_drugs"), cost.alias("cost"))
-    )
+    offered = cheapest_offers(drugs, prices.join(types, "plan_id"))
     best = (
         current.select("member_sk", "drugs")
         .join(offered, "member_sk")

@@ -7,7 +7,9 @@ import datetime as dt
 import hashlib
 import hmac
 import os
+import re
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from rxcost.plans import fills, formulary, members, plan_choice, quotes, silver
 from rxcost.plans.common import landing, store_for
 from tests.compare import assert_same
 from tests.conftest import data_root
+from tests.test_plans import plan_text
 
 CASES = [
     (fills.fill_price_vs_quote, fills.FILL_PRICES_SQL),
@@ -114,3 +117,27 @@ def test_released_groups_hold_enough_members(spark, scale, k):
     store = store_for(spark, folder)
     assert tuple(store.read("release", "member_demographics_counts").first()) == (len(rows) - withheld, withheld)
     assert store.read("release", "member_demographics").columns == ["gender", "age_band", "zip_prefix", "zip_digits"]
+
+
+def test_pairs_of_members_and_plans_are_never_shuffled(spark, small_dir):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if no table were small
+    try:
+        plan = plan_text(plan_choice.cheapest_plan_per_member(spark, small_dir))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "hashpartitioning(member_sk" in plan
+    assert not re.search(r"hashpartitioning\(member_sk#\d+L?, plan_id#", plan)
+
+
+@pytest.mark.parametrize("factor", [1, 10**15])
+def test_cheapest_plan_prices_every_drug_and_ties_go_to_the_smallest_id(factor):
+    prices = {"c": {"x": 1, "y": 5}, "b": {"x": 2, "y": 3}, "a": {"x": 3, "y": 3}, "d": {"x": 0}}
+    wanted = {1: {"x": 7}, 2: {"x": 20000, "y": 10000}, 3: {"y": 4}, 4: {"x": 1, None: 1}, 5: {"z": 1}}
+    got = plan_choice.cheapest_in_cell(
+        pa.table(dict(zip(["member_sk", "ndc", "units"], zip(*[(m, d, n) for m, w in wanted.items() for d, n in w.items()])))),
+        pa.table(dict(zip(["plan_id", "ndc", "unit_price"], zip(*[(p, d, n * factor) for p, o in prices.items() for d, n in o.items()])))),
+    )
+    assert [tuple(r.values()) for r in got.to_pylist()] == [
+        (1, "d", 1, 0), (2, "b", 2, 70000 * factor), (3, "a", 1, 12 * factor)
+    ]
