@@ -11,7 +11,7 @@ from rxcost.plans.incremental import quote_incremental_upsert, upsert_quotes
 from rxcost.schemas import QUOTE_RAW_COLUMNS
 from rxcost.sources.bronze import ingest_bronze
 from rxcost.sources.delivery import ingest_delivery
-from rxcost.sources.landing import Landing
+from rxcost.sources.landing import Landing, with_inferred_types
 from rxcost.sources.store import PathStore
 from rxcost.streaming.jobs import quote_stream_to_silver
 
@@ -96,3 +96,18 @@ def test_the_later_delivery_wins_at_any_batch_size(spark):
     os.rename(f"{bases[0]}/changes/batch=1", f"{bases[0]}/aside")  # later runs read the snapshot instead
     write_quotes(f"{landed}/c.csv", ["x"], price="3.00", prefix="u")
     assert run(bases[0], None) == {"t0": "2.00", "u0": "3.00"}
+
+
+def test_inferred_types_depend_on_every_value_whatever_it_starts_with(spark):
+    values = {
+        "int": ["+5", "-3", "007", "", None],
+        "double": [".5", "-1e3", "+2.", "4", None],
+        "boolean": ["TRUE", "false", "", None, "True"],
+        "date": ["2025-01-31", None, "", "2024-02-29", "0001-01-01"],
+        "string": [" 5", "٣", "-", "/1", ","],
+    }
+    df = spark.createDataFrame(list(zip(*values.values())), ", ".join(f"c_{kind} string" for kind in values))
+    assert [(name, kind) for name, kind in with_inferred_types(df).dtypes] == [(f"c_{kind}", kind) for kind in values]
+    for kind in ("int", "double", "boolean", "date"):
+        mixed = df.select(f"c_{kind}").union(spark.createDataFrame([("x",)], "c string"))
+        assert with_inferred_types(mixed).dtypes[0][1] == "string"
